@@ -18,8 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.dates import bronze_key, silver_dir
+from candlewick.operators import calendar as calendar_ops
 from candlewick.operators import clean as clean_ops
+from candlewick.operators import feed as feed_ops
+from candlewick.operators import ingest as ingest_ops
+from candlewick.operators import universe as universe_ops
 from candlewick.operators.indicators import add_indicators
+from candlewick.plans import ingest as ingest_plans
 from candlewick.plans import silver as silver_plans
 from candlewick.sources import bronze as bronze_src
 from candlewick.sources.lake import load
@@ -112,3 +117,121 @@ def list_data_files(spark: SparkSession, root: str) -> DataFrame:
 def existing_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Days already stored in bronze, parsed from data-file keys."""
     return bronze_src.existing_partitions(load(spark, root, "object_keys"))
+
+
+# ---------------------------------------------------------------- universe and feed
+
+
+def symbol_universe(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct listed symbols."""
+    return universe_ops.symbol_universe(load(spark, root, "listing"))
+
+
+def assign_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Daily request batches (100 symbols) of the universe."""
+    return universe_ops.assign_batches(universe_ops.symbol_universe(load(spark, root, "listing")), 100)
+
+
+def batch_ticker_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor request string of each daily batch."""
+    return universe_ops.batch_ticker_lists(universe_ops.symbol_universe(load(spark, root, "listing")), 100)
+
+
+def preview_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """First twenty symbols of the universe."""
+    return universe_ops.preview_symbols(universe_ops.symbol_universe(load(spark, root, "listing")))
+
+
+def universe_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Landed quotes of listed symbols."""
+    return feed_ops.universe_quotes(load(spark, root, "listing"), load(spark, root, "quote_feed"))
+
+
+def unlisted_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Feed tickers without a listed symbol."""
+    return feed_ops.unlisted_tickers(load(spark, root, "listing"), load(spark, root, "quote_feed"))
+
+
+def feed_latest_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Latest delivered version of every bar."""
+    return feed_ops.feed_latest_bars(load(spark, root, "quote_feed"))
+
+
+def feed_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Bars revised between deliveries."""
+    return feed_ops.feed_revisions(load(spark, root, "quote_feed"))
+
+
+def panel_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Long bronze rows from the wide vendor panel."""
+    return feed_ops.panel_ingest(load(spark, root, "quote_panel"))
+
+
+def market_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the market traded on each trigger's business date."""
+    return calendar_ops.market_gate(load(spark, root, "run_requests"), load(spark, root, "index_bars"))
+
+
+def request_market_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Business date, lookback cutoff and weekday of each trigger."""
+    return calendar_ops.request_market_dates(load(spark, root, "run_requests"))
+
+
+def period_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows in the default 5-year period ending at the latest daily run's date."""
+    feed = load(spark, root, "quote_feed")
+    return calendar_ops.feed_period_filter(feed, "5y", ingest_ops.latest_daily_date(feed))
+
+
+def batch_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Requested, returned and failed symbols per download and batch."""
+    return ingest_ops.batch_coverage(load(spark, root, "listing"), load(spark, root, "quote_feed"))
+
+
+def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Run totals per download."""
+    return ingest_ops.ingest_summary(load(spark, root, "listing"), load(spark, root, "quote_feed"))
+
+
+def missing_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Listed symbols each download returned nothing for."""
+    return ingest_ops.missing_symbols(load(spark, root, "listing"), load(spark, root, "quote_feed"))
+
+
+def rows_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered dates of the latest full-history download with row counts."""
+    return ingest_ops.rows_per_day(load(spark, root, "listing"), load(spark, root, "quote_feed"))
+
+
+def backfill_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Dates a default (5-year) backfill would write and skip."""
+    feed = load(spark, root, "quote_feed")
+    stored = bronze_src.existing_partitions(load(spark, root, "object_keys"))
+    return ingest_ops.backfill_summary(
+        load(spark, root, "listing"), feed, stored, "5y", ingest_ops.backfill_as_of(feed)
+    )
+
+
+def backfill_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Rows a default (5-year) backfill appends to bronze."""
+    stored = bronze_src.existing_partitions(load(spark, root, "object_keys"))
+    return ingest_plans.backfill_bronze_rows(
+        load(spark, root, "listing"), load(spark, root, "quote_feed"), stored, "5y"
+    )
+
+
+def ingest_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the latest daily run lands in bronze."""
+    feed = load(spark, root, "quote_feed")
+    return ingest_plans.ingest_daily_rows(
+        load(spark, root, "listing"), load(spark, root, "index_bars"), feed, ingest_ops.latest_daily_date(feed)
+    )
+
+
+def daily_run(spark: SparkSession, root: str) -> DataFrame:
+    """Refined rows of the latest daily run's date after landing that day."""
+    feed = load(spark, root, "quote_feed")
+    return ingest_plans.daily_run_rows(
+        load(spark, root, "listing"), load(spark, root, "index_bars"), feed,
+        load(spark, root, "bronze_bars"), ingest_ops.latest_daily_date(feed),
+    )

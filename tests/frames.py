@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -14,6 +15,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return v
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return v.isoformat()
     return v
