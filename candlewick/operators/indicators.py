@@ -161,3 +161,20 @@ SELECT date, symbol, open, high, low, close, adj_close, volume,
   volume / nullif(volume_sma_20, 0) AS volume_ratio
 FROM l3
 """
+
+
+def _silver_rows_sql() -> str:
+    from candlewick.operators.clean import CLEAN_BARS_SQL
+
+    return (
+        "SELECT *, year(date) AS year, month(date) AS month, day(date) AS day FROM ("
+        + indicators_sql(CLEAN_BARS_SQL)
+        + ") s"
+    )
+
+
+#: DuckDB SQL of the refined rows (clean bars, indicators, day parts) over a ``bronze_bars`` view.
+SILVER_ROWS_SQL = _silver_rows_sql()
+
+#: DuckDB SQL of the latest calendar day stored in a ``bronze_bars`` view.
+LATEST_BRONZE_DAY_SQL = "(SELECT CAST(max(bar_date) AS DATE) FROM bronze_bars)"

@@ -17,11 +17,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.functions.dates import bronze_key, silver_dir
+from candlewick.functions.dates import bronze_key, midnight_lit, silver_dir
+from candlewick.operators import approx as approx_ops
 from candlewick.operators import calendar as calendar_ops
 from candlewick.operators import clean as clean_ops
 from candlewick.operators import feed as feed_ops
 from candlewick.operators import ingest as ingest_ops
+from candlewick.operators import market as market_ops
+from candlewick.operators import models as model_ops
+from candlewick.operators import performance as perf_ops
+from candlewick.operators import quality as quality_ops
+from candlewick.operators import recursive as recursive_ops
+from candlewick.operators import resample as resample_ops
+from candlewick.operators import signals as signal_ops
 from candlewick.operators import universe as universe_ops
 from candlewick.operators.indicators import add_indicators
 from candlewick.plans import ingest as ingest_plans
@@ -235,3 +243,206 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
         load(spark, root, "listing"), load(spark, root, "index_bars"), feed,
         load(spark, root, "bronze_bars"), ingest_ops.latest_daily_date(feed),
     )
+
+
+# ---------------------------------------------------------------- analytics over refined rows
+
+
+def _bronze(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, "bronze_bars")
+
+
+def _silver(spark: SparkSession, root: str) -> DataFrame:
+    return silver_plans.silver_backfill(_bronze(spark, root))
+
+
+def _clean(spark: SparkSession, root: str) -> DataFrame:
+    return clean_ops.clean_bars(_bronze(spark, root))
+
+
+def _silver_upto(bronze: DataFrame, as_of: dt.date) -> DataFrame:
+    """Refined rows up to ``as_of``; later bars cannot change them, so they are pruned at the scan."""
+    return silver_plans.silver_backfill(bronze.filter(F.col("bar_date") < midnight_lit(as_of + dt.timedelta(days=1))))
+
+
+def bollinger_breakouts(spark: SparkSession, root: str) -> DataFrame:
+    """Bars closing outside their Bollinger bands."""
+    return signal_ops.bollinger_breakouts(_silver(spark, root))
+
+
+def macd_crossovers(spark: SparkSession, root: str) -> DataFrame:
+    """MACD crossings of its signal line."""
+    return signal_ops.macd_crossovers(_silver(spark, root))
+
+
+def sma_crossovers(spark: SparkSession, root: str) -> DataFrame:
+    """Golden and death crosses."""
+    return signal_ops.sma_crossovers(_silver(spark, root))
+
+
+def volume_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Bars with volume at least three times the 20-row mean."""
+    return signal_ops.volume_spikes(_silver(spark, root))
+
+
+def gap_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Opening gaps of at least five percent."""
+    return signal_ops.gap_moves(_clean(spark, root))
+
+
+def rsi_screen(spark: SparkSession, root: str) -> DataFrame:
+    """Overbought and oversold symbols on the latest stored day."""
+    bronze = _bronze(spark, root)
+    as_of = latest_bronze_day(bronze)
+    return signal_ops.rsi_screen(_silver_upto(bronze, as_of), as_of)
+
+
+def rolling_52w_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """252-row highs and lows with new-extreme flags."""
+    return signal_ops.rolling_extremes(_clean(spark, root))
+
+
+def return_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Returns at least four deviations from the symbol's recent distribution."""
+    return signal_ops.return_anomalies(_silver(spark, root))
+
+
+def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling 20-row return volatility."""
+    return signal_ops.rolling_volatility(_silver(spark, root))
+
+
+def daily_top_movers(spark: SparkSession, root: str) -> DataFrame:
+    """Ten biggest gainers and losers per date."""
+    return market_ops.daily_top_movers(_silver(spark, root))
+
+
+def return_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Percentile rank of each return within its date."""
+    return market_ops.return_rank(_silver(spark, root))
+
+
+def market_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Advancers, decliners and the advance-decline line."""
+    return market_ops.market_breadth(_silver(spark, root))
+
+
+def equal_weight_index(spark: SparkSession, root: str) -> DataFrame:
+    """Equal-weighted index of daily returns."""
+    return market_ops.equal_weight_index(_silver(spark, root))
+
+
+def index_beta(spark: SparkSession, root: str) -> DataFrame:
+    """Beta and correlation against the market index."""
+    return market_ops.index_beta(_silver(spark, root), load(spark, root, "index_bars"))
+
+
+def liquidity_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Top hundred symbols by 30-day median turnover up to the latest stored day."""
+    bronze = _bronze(spark, root)
+    return market_ops.liquidity_rank(clean_ops.clean_bars(bronze), latest_bronze_day(bronze))
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's latest refined row on or before the latest stored day."""
+    bronze = _bronze(spark, root)
+    as_of = latest_bronze_day(bronze)
+    return market_ops.latest_snapshot(_silver_upto(bronze, as_of), as_of)
+
+
+def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Largest peak-to-trough fall per symbol."""
+    return perf_ops.max_drawdown(_clean(spark, root))
+
+
+def period_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Year-to-date return of each symbol up to the latest stored day."""
+    bronze = _bronze(spark, root)
+    end = latest_bronze_day(bronze)
+    return perf_ops.period_returns(clean_ops.clean_bars(bronze), end.replace(month=1, day=1), end)
+
+
+def price_trend_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Log-linear price trend per symbol."""
+    return perf_ops.price_trend_fit(_clean(spark, root))
+
+
+def monthly_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar-month bars."""
+    return resample_ops.monthly_bars(_clean(spark, root))
+
+
+def weekly_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Monday-to-Sunday week bars."""
+    return resample_ops.weekly_bars(_clean(spark, root))
+
+
+def ohlc_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    """Impossible price and volume combinations."""
+    return quality_ops.ohlc_consistency_check(_clean(spark, root))
+
+
+def symbol_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per-symbol span, bar count and missing trading days."""
+    return quality_ops.symbol_coverage(_clean(spark, root), load(spark, root, "index_bars"))
+
+
+def missing_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Trading days without a bar inside each symbol's history."""
+    return quality_ops.missing_bars(_clean(spark, root), load(spark, root, "index_bars"))
+
+
+def stale_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of five or more unchanged closes."""
+    return quality_ops.stale_prices(_clean(spark, root))
+
+
+def bronze_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Stored bars against the latest feed delivery on stored days."""
+    latest = feed_ops.feed_latest_bars(load(spark, root, "quote_feed"))
+    return quality_ops.bronze_feed_reconciliation(_clean(spark, root), latest)
+
+
+def approx_daily_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct tickers per exchange date."""
+    return approx_ops.approx_daily_tickers(load(spark, root, "quote_feed"))
+
+
+def approx_heavy_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers with at least one percent of the feed's rows."""
+    return approx_ops.approx_heavy_tickers(load(spark, root, "quote_feed"))
+
+
+def approx_median_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median turnover per symbol."""
+    return approx_ops.approx_median_turnover(_clean(spark, root))
+
+
+def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate return percentiles per date."""
+    return approx_ops.approx_return_quantiles(_silver(spark, root))
+
+
+def ema_recursive(spark: SparkSession, root: str) -> DataFrame:
+    """True recursive EMAs and MACD."""
+    return recursive_ops.ema_recursive(_clean(spark, root))
+
+
+def wilder_rsi(spark: SparkSession, root: str) -> DataFrame:
+    """Wilder-smoothed RSI."""
+    return recursive_ops.wilder_rsi(_clean(spark, root))
+
+
+def volume_forecast_model(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled next-day log-volume regression."""
+    return model_ops.volume_forecast_model(_silver(spark, root))
+
+
+def direction_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out metrics of the next-close direction classifier."""
+    return model_ops.direction_classifier(_silver(spark, root))
+
+
+def symbol_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Return/volatility clusters of symbols."""
+    return model_ops.symbol_clusters(_silver(spark, root))
