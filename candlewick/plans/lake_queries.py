@@ -446,3 +446,56 @@ def direction_classifier(spark: SparkSession, root: str) -> DataFrame:
 def symbol_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Return/volatility clusters of symbols."""
     return model_ops.symbol_clusters(_silver(spark, root))
+
+
+# ---------------------------------------------------------------- streams over the feed
+
+
+def _stream_source(spark: SparkSession, root: str) -> DataFrame:
+    from candlewick.sources.lake import table_path
+    from candlewick.streaming.feed_stream import feed_stream
+
+    return feed_stream(spark, table_path(root, "quote_feed"))
+
+
+def feed_stream_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed into a latest-bar table (fresh state folder) and return the final table."""
+    from candlewick.sources.workdir import fresh_dir
+    from candlewick.streaming.feed_stream import LatestBarsJob
+
+    job = LatestBarsJob(spark, fresh_dir(spark, "feed_stream_latest"))
+    job.start(_stream_source(spark, root)).awaitTermination()
+    return job.table()
+
+
+def feed_stream_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed into latest bars and refined rows (fresh state folder); return the refined table."""
+    from candlewick.sources.workdir import fresh_dir
+    from candlewick.streaming.feed_stream import RefinedRowsJob
+
+    job = RefinedRowsJob(spark, fresh_dir(spark, "feed_stream_silver"))
+    job.start(_stream_source(spark, root)).awaitTermination()
+    return job.refined()
+
+
+def _stream_aggregate(spark: SparkSession, root: str, name: str, build) -> DataFrame:
+    from candlewick.sources.workdir import fresh_dir
+    from candlewick.streaming.feed_stream import run_aggregate
+
+    state = fresh_dir(spark, name)
+    run_aggregate(build(_stream_source(spark, root)), f"{state}/table", f"{state}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{state}/table")
+
+
+def feed_stream_day_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed per-date delivery coverage."""
+    from candlewick.streaming.feed_stream import day_coverage
+
+    return _stream_aggregate(spark, root, "feed_stream_day_coverage", day_coverage)
+
+
+def feed_stream_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed histogram of delivery lateness per mode."""
+    from candlewick.streaming.feed_stream import lateness_histogram
+
+    return _stream_aggregate(spark, root, "feed_stream_lateness", lateness_histogram)
