@@ -10,18 +10,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Largest side, in rows, that :func:`sized_broadcast` will broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
+#: Largest side, in bytes of Spark's plan estimate, that :func:`sized_broadcast` broadcasts.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def sized_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``small`` for broadcast only when it holds at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df``'s optimized plan.
 
-    The check reads at most ``max_rows + 1`` rows.  Past the limit the side
-    is returned unmarked and Spark plans a shuffle join (adaptive execution
-    may still broadcast it if the runtime size turns out small).
+    Without column statistics the estimate propagates scan sizes through
+    filters, projections and aggregates, so it bounds the real size from
+    above; no job runs to obtain it.
     """
-    if small.limit(max_rows + 1).count() <= max_rows:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def sized_broadcast(small: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``small`` for broadcast only when its estimated size is at most ``max_bytes``.
+
+    Past the limit the side is returned unmarked: Spark plans a shuffle
+    join, and adaptive execution may still switch to a broadcast once the
+    side's real (runtime) size is known to be small.
+    """
+    if estimated_bytes(small) <= max_bytes:
         return F.broadcast(small)
     return small
 
