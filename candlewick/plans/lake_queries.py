@@ -499,3 +499,21 @@ def feed_stream_lateness(spark: SparkSession, root: str) -> DataFrame:
     from candlewick.streaming.feed_stream import lateness_histogram
 
     return _stream_aggregate(spark, root, "feed_stream_lateness", lateness_histogram)
+
+
+def scheduled_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every trigger over a copy of the stored bronze; returns the run log.
+
+    The lake copy and its refined table live in a fresh folder under the
+    shared checkpoint folder.
+    """
+    from candlewick.plans.schedule import Lake, replay_triggers, seed_lake
+    from candlewick.sources.workdir import fresh_dir
+
+    base = fresh_dir(spark, "scheduled_runs")
+    lake = Lake(bronze_root=f"{base}/bronze", silver_root=f"{base}/silver")
+    seed_lake(spark, _bronze(spark, root), lake)
+    return replay_triggers(
+        spark, load(spark, root, "run_requests"), load(spark, root, "listing"),
+        load(spark, root, "index_bars"), load(spark, root, "quote_feed"), lake,
+    )
