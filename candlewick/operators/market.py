@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.dates import bar_day, day_lit
-from candlewick.operators.sizing import sized_broadcast, top_k_per_group
+from candlewick.operators.sizing import ranks_within_groups, sized_broadcast, top_k_per_group
 
 
 def _returns(silver: DataFrame) -> DataFrame:
@@ -40,12 +40,14 @@ def daily_top_movers(silver: DataFrame, k: int = 10) -> DataFrame:
 def return_rank(silver: DataFrame) -> DataFrame:
     """Percentile rank of each daily return within its date: ``(rank - 1) / (n - 1)``, 0 when alone.
 
-    Ties share the lowest rank.
+    Ties share the lowest rank.  Ranks come from a distributed ranking that
+    collapses ties first and splits very large dates into value buckets, so
+    no task sorts a whole date's cross-section.
     """
-    w = Window.partitionBy("date").orderBy("daily_return")
-    return _returns(silver).select(
-        "date", "symbol", "daily_return", F.percent_rank().over(w).alias("rank_pct")
-    )
+    rets = _returns(silver).select("date", "symbol", "daily_return")
+    ranked = ranks_within_groups(rets, "date", "daily_return")
+    pct = F.when(F.col("_n") > 1, (F.col("rank") - 1) / (F.col("_n") - 1)).otherwise(F.lit(0.0))
+    return ranked.select("date", "symbol", "daily_return", pct.alias("rank_pct"))
 
 
 def market_breadth(silver: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Largest side, in bytes of Spark's plan estimate, that :func:`sized_broadcast` broadcasts.
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
@@ -39,16 +40,19 @@ def sized_broadcast(small: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) ->
 def with_positions(df: DataFrame, order: list[str], name: str = "position", partitions: int | None = None) -> DataFrame:
     """Append the 1-based position of each row in the global ascending ``order``.
 
-    Rows are range-partitioned and sorted within partitions; each partition
-    counts its rows, a running offset over those per-partition counts (one
-    row per partition) is joined back, and a row's position is its offset
-    plus its place inside the partition.  No task ever holds more than one
-    range partition.  ``order`` must be unique per row.
+    The order columns alone are range-partitioned and sorted within
+    partitions; each partition counts its rows, a running offset over those
+    per-partition counts (one row per partition) is joined back, and a
+    key's position is its offset plus its place inside the partition.  Both
+    uses of the range-partitioned keys share one exchange, so they agree on
+    the partitioning.  No task ever holds more than one range partition.
+    ``order`` must be unique per row.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    keys = df.select(*order)
+    ranged = keys.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.select(
-        "*",
+        *order,
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
     )
@@ -59,11 +63,10 @@ def with_positions(df: DataFrame, order: list[str], name: str = "position", part
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     )
-    return (
-        tagged.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + local + 1).cast("bigint"))
-        .drop("_pid", "_mid", "_off")
+    positions = tagged.join(F.broadcast(offsets), "_pid").select(
+        *order, (F.coalesce(F.col("_off"), F.lit(0)) + local + 1).cast("bigint").alias(name)
     )
+    return df.join(positions, order)
 
 
 def top_k_per_group(
@@ -92,3 +95,66 @@ def top_k_per_group(
         .filter(F.col(rank_name) <= k)
         .drop("_salt", "_r")
     )
+
+
+#: Rows a single ranking task aims to hold before a group is split into value buckets.
+RANK_TASK_ROWS = 2_000_000
+
+
+def ranks_within_groups(
+    df: DataFrame, group: str, value: str, name: str = "rank", task_rows: int = RANK_TASK_ROWS
+) -> DataFrame:
+    """Append ``name`` = 1 + the number of rows of the same ``group`` with a smaller ``value``, and ``_n``.
+
+    Ties share the lowest rank.  No task ever sorts a whole large group:
+
+    1. ties are collapsed first: ``(group, value) -> count`` is an
+       aggregation, combined map-side;
+    2. groups larger than ``task_rows`` are cut into value buckets at
+       approximate quantiles computed once (equal values always share a
+       bucket, so ranks stay exact);
+    3. each (group, bucket) ranks its distinct values by a running sum of
+       counts, and a running sum over the per-bucket totals - one row per
+       bucket - gives each bucket's offset;
+    4. the ranked distinct values are joined back to the rows on
+       ``(group, value)``.
+
+    Bucket boundaries are fixed before the ranking runs, so every branch of
+    the plan sees the same buckets even if tasks are recomputed.
+    """
+    spark = df.sparkSession
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.filter(F.col("_n") > task_rows)
+    cuts = (
+        df.join(F.broadcast(hot), group, "left_semi")
+        .groupBy(group)
+        .agg(F.percentile_approx(value, [i / 64 for i in range(1, 64)], 10_000).alias("_q"),
+             F.count(F.lit(1)).alias("_n"))
+        .collect()
+    )
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    if cuts:
+        rows = []
+        for r in cuts:
+            k = min(63, max(1, -(-r["_n"] // task_rows)))
+            step = 64 / (k + 1)
+            rows.append((r[group], sorted({r["_q"][int(step * (j + 1)) - 1] for j in range(k)})))
+        schema = T.StructType(df.select(group).schema.fields + [T.StructField("_bounds", T.ArrayType(T.DoubleType()))])
+        bounds = spark.createDataFrame(rows, schema)
+        counts = counts.join(F.broadcast(bounds), group, "left")
+        bucket = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col(value))), F.lit(0))
+        counts = counts.withColumn("_b", F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(bucket)).drop("_bounds")
+    else:
+        counts = counts.withColumn("_b", F.lit(0))
+    in_bucket = Window.partitionBy(group, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    local = counts.withColumn("_below", F.coalesce(F.sum("_c").over(in_bucket), F.lit(0)))
+    totals = counts.groupBy(group, "_b").agg(F.sum("_c").alias("_t"))
+    offsets = totals.select(
+        group, "_b",
+        F.coalesce(F.sum("_t").over(Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_off"),
+    )
+    ranked = local.join(offsets, [group, "_b"]).select(
+        group, value, (F.col("_off") + F.col("_below") + 1).cast("bigint").alias(name)
+    )
+    return df.join(ranked, [group, value]).join(sizes, group)
