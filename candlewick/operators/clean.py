@@ -205,8 +205,9 @@ def corporate_actions(bronze: DataFrame) -> DataFrame:
     )
 
 
-#: DuckDB SQL of :func:`clean_bars` over a ``bronze_bars`` view.
-CLEAN_BARS_SQL = """
+def clean_bars_sql(source: str = "bronze_bars") -> str:
+    """DuckDB SQL of :func:`clean_bars` over the rows of ``source`` (a view name or a subquery)."""
+    return f"""
 SELECT date, symbol, open, high, low, close, adj_close, volume
 FROM (
   SELECT *, row_number() OVER (
@@ -216,13 +217,42 @@ FROM (
   FROM (
     SELECT CAST(bar_date AS DATE) AS date, symbol, open, high, low, close, adj_close,
            TRY_CAST(trunc(volume) AS BIGINT) AS volume
-    FROM bronze_bars
+    FROM {source} src
     WHERE bar_date IS NOT NULL AND symbol IS NOT NULL AND close IS NOT NULL AND NOT isnan(close)
   ) typed
 ) ranked
 WHERE rn = 1
 """
 
+
+#: DuckDB SQL of :func:`clean_bars` over a ``bronze_bars`` view.
+CLEAN_BARS_SQL = clean_bars_sql()
+
+_BRONZE_COLS = "bar_date, symbol, open, high, low, close, adj_close, volume, dividends, stock_splits, year, month, day"
+
+#: DuckDB SQL of :func:`bar_quarantine` over a ``bronze_bars`` view.
+BAR_QUARANTINE_SQL = f"""
+WITH t AS (SELECT *, CAST(bar_date AS DATE) AS _d, TRY_CAST(trunc(volume) AS BIGINT) AS _v FROM bronze_bars),
+bad AS (
+  SELECT {_BRONZE_COLS},
+         CASE WHEN _d IS NULL OR symbol IS NULL THEN 'null_key' ELSE 'null_close' END AS reason
+  FROM t WHERE _d IS NULL OR symbol IS NULL OR close IS NULL OR isnan(close)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, _d ORDER BY
+      _v DESC NULLS LAST, close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+      low DESC NULLS LAST, adj_close DESC NULLS LAST, bar_date DESC NULLS LAST, open DESC NULLS LAST,
+      high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST, adj_close DESC NULLS LAST,
+      volume DESC NULLS LAST, dividends DESC NULLS LAST, stock_splits DESC NULLS LAST,
+      year DESC NULLS LAST, month DESC NULLS LAST, day DESC NULLS LAST) AS rn
+  FROM t WHERE NOT (_d IS NULL OR symbol IS NULL OR close IS NULL OR isnan(close))
+)
+SELECT * FROM bad
+UNION ALL
+SELECT {_BRONZE_COLS}, 'duplicate' FROM ranked WHERE rn > 1
+"""
+
+
 #: DuckDB SQL of :func:`duplicate_bar_report` over a ``bronze_bars`` view.
 DUPLICATE_BAR_REPORT_SQL = """
 WITH typed AS (

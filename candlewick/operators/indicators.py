@@ -173,8 +173,17 @@ def _silver_rows_sql() -> str:
     )
 
 
+def _silver_indicators_sql() -> str:
+    from candlewick.operators.clean import CLEAN_BARS_SQL
+
+    return indicators_sql(CLEAN_BARS_SQL)
+
+
 #: DuckDB SQL of the refined rows (clean bars, indicators, day parts) over a ``bronze_bars`` view.
 SILVER_ROWS_SQL = _silver_rows_sql()
 
+#: DuckDB SQL of :func:`add_indicators` over clean bars of a ``bronze_bars`` view.
+SILVER_INDICATORS_SQL = _silver_indicators_sql()
+
 #: DuckDB SQL of the latest calendar day stored in a ``bronze_bars`` view.
 LATEST_BRONZE_DAY_SQL = "(SELECT CAST(max(bar_date) AS DATE) FROM bronze_bars)"

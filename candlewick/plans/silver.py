@@ -109,12 +109,57 @@ def _with_parts_sql(sql: str) -> str:
     return f"SELECT *, year(date) AS year, month(date) AS month, day(date) AS day FROM ({sql}) s"
 
 
-def _silver_sql() -> str:
-    from candlewick.operators.clean import CLEAN_BARS_SQL
+def refined_sql(source: str = "bronze_bars") -> str:
+    """DuckDB SQL of :func:`refine` over the rows of ``source`` (a view name or a subquery)."""
+    from candlewick.operators.clean import clean_bars_sql
     from candlewick.operators.indicators import indicators_sql
 
-    return _with_parts_sql(indicators_sql(CLEAN_BARS_SQL))
+    return _with_parts_sql(indicators_sql(clean_bars_sql(source)))
 
 
+#: DuckDB SQL of the latest calendar day in a ``bronze_bars`` view.
+_LATEST = "(SELECT CAST(max(bar_date) AS DATE) FROM bronze_bars)"
+
 #: DuckDB SQL of :func:`silver_backfill` over a ``bronze_bars`` view.
-SILVER_BACKFILL_SQL = _silver_sql()
+SILVER_BACKFILL_SQL = refined_sql()
+
+#: DuckDB SQL of the bronze rows a refresh of the latest stored day reads (200-day lookback).
+BRONZE_LOOKBACK_SQL = f"SELECT * FROM bronze_bars WHERE CAST(bar_date AS DATE) >= {_LATEST} - INTERVAL 200 DAY"
+
+#: DuckDB SQL of :func:`silver_daily` for the latest stored day with a 200-day lookback.
+SILVER_DAILY_SQL = f"SELECT * FROM ({refined_sql('(' + BRONZE_LOOKBACK_SQL + ')')}) r WHERE date = {_LATEST}"
+
+#: DuckDB SQL of :func:`silver_repair_range` for the month holding the latest stored day.
+SILVER_REPAIR_RANGE_SQL = (
+    f"SELECT * FROM ({SILVER_BACKFILL_SQL}) r WHERE date BETWEEN date_trunc('month', {_LATEST}) AND {_LATEST}"
+)
+
+#: DuckDB SQL of :func:`lookback_drift` on the latest stored day.
+LOOKBACK_DRIFT_SQL = f"""
+WITH f AS (SELECT * FROM ({SILVER_BACKFILL_SQL}) r WHERE date = {_LATEST}),
+d AS ({SILVER_DAILY_SQL}),
+c AS (
+  SELECT symbol, count(*) FILTER (WHERE date >= {_LATEST} - INTERVAL 200 DAY) AS lookback_rows,
+         count(*) AS history_rows
+  FROM ({refined_sql()}) x WHERE date <= {_LATEST} GROUP BY symbol
+)
+SELECT f.symbol, f.sma_200 AS full_sma_200, d.sma_200 AS daily_sma_200, f.sma_50 AS full_sma_50,
+       d.sma_50 AS daily_sma_50, f.macd_signal AS full_macd_signal, d.macd_signal AS daily_macd_signal,
+       c.lookback_rows, c.history_rows
+FROM f LEFT JOIN d ON f.symbol = d.symbol LEFT JOIN c ON f.symbol = c.symbol
+"""
+
+#: DuckDB SQL of the rows stored under the latest bronze day folder.
+READ_OR_EMPTY_SQL = f"""
+SELECT * FROM bronze_bars
+WHERE year = year({_LATEST}) AND month = month({_LATEST}) AND day = day({_LATEST})
+"""
+
+#: DuckDB SQL of the stored days' bronze keys and refined folders.
+PARTITION_KEYS_SQL = """
+SELECT DISTINCT CAST(bar_date AS DATE) AS date,
+       printf('bronze/stocks/year=%04d/month=%02d/day=%02d/data.parquet',
+              year(bar_date), month(bar_date), day(bar_date)) AS bronze_key,
+       printf('year=%d/month=%d/day=%d', year(bar_date), month(bar_date), day(bar_date)) AS silver_dir
+FROM bronze_bars WHERE bar_date IS NOT NULL
+"""
