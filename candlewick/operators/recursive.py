@@ -83,3 +83,53 @@ def wilder_rsi(bars: DataFrame) -> DataFrame:
         .groupBy("symbol")
         .applyInPandas(_wilder_group, WILDER_SCHEMA)
     )
+
+
+def _sql():
+    from candlewick.operators.clean import CLEAN_BARS_SQL
+
+    numbered = f"SELECT symbol, date, close, row_number() OVER (PARTITION BY symbol ORDER BY date) AS i FROM ({CLEAN_BARS_SQL}) c"
+    ema = f"""
+WITH RECURSIVE b AS ({numbered}),
+e(symbol, i, date, ema_12, ema_26, macd_signal) AS (
+  SELECT symbol, i, date, CAST(close AS DOUBLE), CAST(close AS DOUBLE), CAST(0 AS DOUBLE) FROM b WHERE i = 1
+  UNION ALL
+  SELECT b.symbol, b.i, b.date,
+         (2 / 13.0e0) * b.close + (1 - 2 / 13.0e0) * e.ema_12,
+         (2 / 27.0e0) * b.close + (1 - 2 / 27.0e0) * e.ema_26,
+         0.2e0 * (((2 / 13.0e0) * b.close + (1 - 2 / 13.0e0) * e.ema_12)
+                  - ((2 / 27.0e0) * b.close + (1 - 2 / 27.0e0) * e.ema_26))
+           + 0.8e0 * e.macd_signal
+  FROM e JOIN b ON b.symbol = e.symbol AND b.i = e.i + 1
+)
+SELECT symbol, date, ema_12, ema_26, ema_12 - ema_26 AS macd, macd_signal, ema_12 - ema_26 - macd_signal AS macd_histogram
+FROM e"""
+    moves = f"""
+SELECT *, avg(gain) OVER (w ROWS UNBOUNDED PRECEDING) AS mean_gain,
+       avg(loss) OVER (w ROWS UNBOUNDED PRECEDING) AS mean_loss
+FROM (
+  SELECT symbol, date, i,
+         CASE WHEN close - lag(close) OVER w0 > 0 THEN close - lag(close) OVER w0 ELSE CAST(0 AS DOUBLE) END AS gain,
+         CASE WHEN close - lag(close) OVER w0 < 0 THEN lag(close) OVER w0 - close ELSE CAST(0 AS DOUBLE) END AS loss
+  FROM ({numbered}) n WINDOW w0 AS (PARTITION BY symbol ORDER BY date)
+) g WINDOW w AS (PARTITION BY symbol ORDER BY date)"""
+    wilder = f"""
+WITH RECURSIVE m AS (SELECT * FROM ({moves}) x),
+r(symbol, i, date, avg_gain, avg_loss) AS (
+  SELECT symbol, i, date, mean_gain, mean_loss FROM m WHERE i = 14
+  UNION ALL
+  SELECT m.symbol, m.i, m.date, (13 * r.avg_gain + m.gain) / 14.0e0, (13 * r.avg_loss + m.loss) / 14.0e0
+  FROM r JOIN m ON m.symbol = r.symbol AND m.i = r.i + 1
+),
+a AS (
+  SELECT symbol, date, mean_gain AS avg_gain, mean_loss AS avg_loss FROM m WHERE i < 14
+  UNION ALL SELECT symbol, date, avg_gain, avg_loss FROM r
+)
+SELECT symbol, date, avg_gain, avg_loss,
+       CASE WHEN avg_loss = 0 THEN 100.0 ELSE 100.0 - 100.0 / (1.0 + avg_gain / avg_loss) END AS rsi_wilder
+FROM a"""
+    return {"ema_recursive": ema, "wilder_rsi": wilder}
+
+
+#: DuckDB SQL (recursive CTEs) of the recursive indicators, keyed by query name.
+RECURSIVE_SQL = _sql()
