@@ -122,9 +122,12 @@ def direction_classifier(silver: DataFrame, test_share: float = 0.2) -> DataFram
         F.count(F.lit(1)).alias("rows"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
         F.avg("label").alias("base_rate"),
+    ).collect()
+    examples.unpersist()
+    rows = [(m["split"], m["rows"], m["accuracy"], m["base_rate"], auc.get(m["split"])) for m in metrics]
+    return silver.sparkSession.createDataFrame(
+        rows, "split string, rows bigint, accuracy double, base_rate double, auc double"
     )
-    auc_col = F.when(F.col("split") == "train", F.lit(auc["train"])).otherwise(F.lit(auc["test"]))
-    return metrics.withColumn("auc", auc_col.cast("double"))
 
 
 def symbol_profiles(silver: DataFrame, periods_per_year: int = 252, min_returns: int = 20) -> DataFrame:
