@@ -260,6 +260,18 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return clean_ops.clean_bars(_bronze(spark, root))
 
 
+def _bronze_between(bronze: DataFrame, start: dt.date | None, end: dt.date) -> DataFrame:
+    """Bronze rows with bar dates in ``[start, end]``, as a filter Spark pushes into the scan.
+
+    Cleaning keeps or drops whole (symbol, date) groups, so removing whole
+    days first never changes the bars that remain.
+    """
+    cond = F.col("bar_date") < midnight_lit(end + dt.timedelta(days=1))
+    if start is not None:
+        cond = cond & (F.col("bar_date") >= midnight_lit(start))
+    return bronze.filter(cond)
+
+
 def _silver_upto(bronze: DataFrame, as_of: dt.date) -> DataFrame:
     """Refined rows up to ``as_of``; later bars cannot change them, so they are pruned at the scan."""
     return silver_plans.silver_backfill(bronze.filter(F.col("bar_date") < midnight_lit(as_of + dt.timedelta(days=1))))
@@ -340,7 +352,9 @@ def index_beta(spark: SparkSession, root: str) -> DataFrame:
 def liquidity_rank(spark: SparkSession, root: str) -> DataFrame:
     """Top hundred symbols by 30-day median turnover up to the latest stored day."""
     bronze = _bronze(spark, root)
-    return market_ops.liquidity_rank(clean_ops.clean_bars(bronze), latest_bronze_day(bronze))
+    as_of = latest_bronze_day(bronze)
+    recent = _bronze_between(bronze, as_of - dt.timedelta(days=30), as_of)
+    return market_ops.liquidity_rank(clean_ops.clean_bars(recent), as_of)
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -359,7 +373,8 @@ def period_returns(spark: SparkSession, root: str) -> DataFrame:
     """Year-to-date return of each symbol up to the latest stored day."""
     bronze = _bronze(spark, root)
     end = latest_bronze_day(bronze)
-    return perf_ops.period_returns(clean_ops.clean_bars(bronze), end.replace(month=1, day=1), end)
+    start = end.replace(month=1, day=1)
+    return perf_ops.period_returns(clean_ops.clean_bars(_bronze_between(bronze, start, end)), start, end)
 
 
 def price_trend_fit(spark: SparkSession, root: str) -> DataFrame:
