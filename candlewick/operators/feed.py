@@ -183,3 +183,66 @@ SELECT bar_date, upper(replace(regexp_replace(col, '_ns$', ''), '_', '&')) AS sy
        bar.adj_close AS adj_close, bar.volume AS volume
 FROM quote_panel UNPIVOT INCLUDE NULLS (bar FOR col IN (COLUMNS(* EXCLUDE (bar_date)))) u
 """
+
+
+def provisional_revisions(feed: DataFrame) -> DataFrame:
+    """Per exchange date: bars first delivered on their own date and how many were later revised.
+
+    A bar's same-day delivery is the latest delivery made on the bar's own
+    exchange date; its final delivery is the overall latest (the
+    :func:`feed_latest_bars` winner).  Only bars with a same-day delivery
+    carrying a close count.  Output: ``same_day_bars``, ``revised`` (final
+    close or volume differs, nulls compared as values), ``revised_share``
+    and ``mean_abs_close_change`` (relative, over revised bars with a final
+    close).
+    """
+    keyed = keyed_feed(feed).withColumn("_fetch_date", exchange_date("fetched_at"))
+    order = F.struct("fetched_at", "fetch_id", F.col("close").isNotNull().alias("has_close"),
+                     "volume", "close", "open", "high", "low", "adj_close")
+    per_bar = keyed.groupBy("symbol", "date").agg(
+        F.max(F.when(F.col("_fetch_date") == F.col("date"), order)).alias("same_day"),
+        F.max(order).alias("final"),
+    ).filter(F.col("same_day").isNotNull() & F.col("same_day.close").isNotNull())
+    revised = ~(F.col("same_day.close").eqNullSafe(F.col("final.close"))
+                & F.col("same_day.volume").eqNullSafe(F.col("final.volume")))
+    change = F.abs(F.col("final.close") - F.col("same_day.close")) / F.abs(F.col("same_day.close"))
+    return per_bar.withColumn("_rev", revised).groupBy("date").agg(
+        F.count(F.lit(1)).alias("same_day_bars"),
+        F.count_if("_rev").alias("revised"),
+        F.avg(F.col("_rev").cast("double")).alias("revised_share"),
+        F.avg(F.when(F.col("_rev") & F.col("final.close").isNotNull() & (F.col("same_day.close") != 0), change))
+        .alias("mean_abs_close_change"),
+    )
+
+
+#: DuckDB SQL of :func:`provisional_revisions` over a ``quote_feed`` view.
+PROVISIONAL_REVISIONS_SQL = f"""
+WITH k AS (
+  SELECT *, CAST((fetched_at AT TIME ZONE 'UTC') + INTERVAL 330 MINUTE AS DATE) AS fetch_date
+  FROM ({_FEED_KEYED_SQL}) x
+),
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC, fetch_id DESC, (close IS NOT NULL) DESC,
+        volume DESC NULLS LAST, close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+        low DESC NULLS LAST, adj_close DESC NULLS LAST) AS rn_final
+  FROM k
+),
+same AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC, fetch_id DESC, (close IS NOT NULL) DESC,
+        volume DESC NULLS LAST, close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+        low DESC NULLS LAST, adj_close DESC NULLS LAST) AS rn_same
+  FROM k WHERE fetch_date = date
+),
+bars AS (
+  SELECT s.date, s.close AS s_close, s.volume AS s_volume, f.close AS f_close, f.volume AS f_volume,
+         NOT (s.close IS NOT DISTINCT FROM f.close AND s.volume IS NOT DISTINCT FROM f.volume) AS rev
+  FROM same s JOIN ranked f ON s.symbol = f.symbol AND s.date = f.date AND f.rn_final = 1
+  WHERE s.rn_same = 1 AND s.close IS NOT NULL
+)
+SELECT date, count(*) AS same_day_bars, count(*) FILTER (WHERE rev) AS revised,
+       avg(CAST(rev AS DOUBLE)) AS revised_share,
+       avg(CASE WHEN rev AND f_close IS NOT NULL AND s_close <> 0 THEN abs(f_close - s_close) / abs(s_close) END)
+         AS mean_abs_close_change
+FROM bars GROUP BY date
+"""

@@ -133,3 +133,45 @@ FROM a"""
 
 #: DuckDB SQL (recursive CTEs) of the recursive indicators, keyed by query name.
 RECURSIVE_SQL = _sql()
+
+
+def ema_stand_in_gap(silver: DataFrame, bars: DataFrame) -> DataFrame:
+    """How far the refined table's simple-mean EMA columns sit from the true recursive EMAs, per symbol.
+
+    Joins each refined row with the recursive EMAs of the same bar and
+    reports, per symbol: ``bars``; mean absolute gaps of ``ema_12``,
+    ``ema_26`` and ``macd`` relative to the close; and ``macd_sign_flips``,
+    the share of bars where the two MACD values have opposite signs.
+    """
+    true_ema = ema_recursive(bars).select(
+        "symbol", "date", F.col("ema_12").alias("t12"), F.col("ema_26").alias("t26"), F.col("macd").alias("tmacd")
+    )
+    joined = silver.select("symbol", "date", "close", "ema_12", "ema_26", "macd").join(true_ema, ["symbol", "date"])
+    def rel(a: str, b: str):
+        return F.abs(F.col(a) - F.col(b)) / F.abs(F.col("close"))
+
+    return joined.filter(F.col("close") != 0).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.avg(rel("ema_12", "t12")).alias("ema_12_gap"),
+        F.avg(rel("ema_26", "t26")).alias("ema_26_gap"),
+        F.avg(rel("macd", "tmacd")).alias("macd_gap"),
+        F.avg((F.signum("macd") * F.signum("tmacd") < 0).cast("double")).alias("macd_sign_flips"),
+    )
+
+
+def _gap_sql() -> str:
+    from candlewick.operators.indicators import SILVER_ROWS_SQL
+
+    return f"""
+SELECT s.symbol, count(*) AS bars,
+       avg(abs(s.ema_12 - t.ema_12) / abs(s.close)) AS ema_12_gap,
+       avg(abs(s.ema_26 - t.ema_26) / abs(s.close)) AS ema_26_gap,
+       avg(abs(s.macd - t.macd) / abs(s.close)) AS macd_gap,
+       avg(CAST(sign(s.macd) * sign(t.macd) < 0 AS DOUBLE)) AS macd_sign_flips
+FROM ({SILVER_ROWS_SQL}) s JOIN ({RECURSIVE_SQL["ema_recursive"]}) t ON s.symbol = t.symbol AND s.date = t.date
+WHERE s.close <> 0
+GROUP BY s.symbol"""
+
+
+#: DuckDB SQL of :func:`ema_stand_in_gap` over a ``bronze_bars`` view.
+EMA_STAND_IN_GAP_SQL = _gap_sql()

@@ -532,3 +532,14 @@ def scheduled_runs(spark: SparkSession, root: str) -> DataFrame:
         spark, load(spark, root, "run_requests"), load(spark, root, "listing"),
         load(spark, root, "index_bars"), load(spark, root, "quote_feed"), lake,
     )
+
+
+def ema_stand_in_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Gap between the refined table's simple-mean EMAs and the recursive EMAs, per symbol."""
+    bronze = _bronze(spark, root)
+    return recursive_ops.ema_stand_in_gap(silver_plans.silver_backfill(bronze), clean_ops.clean_bars(bronze))
+
+
+def provisional_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, how often the same-day delivery of a bar was revised later."""
+    return feed_ops.provisional_revisions(load(spark, root, "quote_feed"))
