@@ -142,8 +142,13 @@ def symbol_profiles(silver: DataFrame, periods_per_year: int = 252, min_returns:
 
 
 def symbol_clusters(silver: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """K-means clusters of symbols by standardised (mean return, volatility)."""
-    prof = symbol_profiles(silver).cache()
+    """K-means clusters of symbols by standardised (mean return, volatility).
+
+    The per-symbol profiles (one row per symbol) are checkpointed to the
+    shared checkpoint folder so k-means iterates over stored rows instead of
+    recomputing the refined table on every pass.
+    """
+    prof = symbol_profiles(silver).checkpoint(eager=True)
     features = Pipeline(stages=[
         VectorAssembler(inputCols=["mean_return", "volatility"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

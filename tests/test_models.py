@@ -16,7 +16,9 @@ from candlewick.plans.silver import silver_backfill
 
 @pytest.fixture(scope="module")
 def silver(spark, lake):
-    return silver_backfill(spark.read.parquet(f"{lake}/bronze_bars.parquet")).cache()
+    df = silver_backfill(spark.read.parquet(f"{lake}/bronze_bars.parquet")).cache()
+    yield df
+    df.unpersist()
 
 
 def test_volume_model_matches_least_squares(silver):

@@ -12,6 +12,7 @@ def _plan(df) -> str:
 
 
 def test_refined_plan_has_no_python_and_two_exchanges(spark, lake):
+    spark.catalog.clearCache()
     df = silver_backfill(spark.read.parquet(f"{lake}/bronze_bars.parquet"))
     plan = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))

@@ -39,7 +39,9 @@ def _wilder_loop(closes, period=14):
 
 @pytest.fixture(scope="module")
 def bars(spark, tiny_lake):
-    return clean_bars(spark.read.parquet(f"{tiny_lake}/bronze_bars.parquet")).cache()
+    df = clean_bars(spark.read.parquet(f"{tiny_lake}/bronze_bars.parquet")).cache()
+    yield df
+    df.unpersist()
 
 
 def test_ema_matches_loop(bars):
