@@ -125,13 +125,6 @@ def panel_ingest(panel: DataFrame, date_col: str = "bar_date") -> DataFrame:
     )
 
 
-def fetch_dates(feed: DataFrame) -> DataFrame:
-    """One row per download: ``fetch_id``, ``fetched_at``, ``mode`` and its exchange date."""
-    return feed.groupBy("fetch_id").agg(
-        F.max("fetched_at").alias("fetched_at"), F.max("mode").alias("mode")
-    ).withColumn("fetch_date", exchange_date("fetched_at"))
-
-
 _LISTED_SQL = "SELECT DISTINCT symbol, symbol || '.NS' AS ticker FROM listing WHERE symbol IS NOT NULL"
 _FEED_KEYED_SQL = """
 SELECT *, CASE WHEN ends_with(ticker, '.NS') THEN substr(ticker, 1, length(ticker) - 3) ELSE ticker END AS symbol,

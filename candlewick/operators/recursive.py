@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.functions.numeric import snapped
+
 EMA_SCHEMA = (
     "symbol string, date date, ema_12 double, ema_26 double, macd double, macd_signal double, "
     "macd_histogram double"
@@ -155,7 +157,8 @@ def ema_stand_in_gap(silver: DataFrame, bars: DataFrame) -> DataFrame:
         F.avg(rel("ema_12", "t12")).alias("ema_12_gap"),
         F.avg(rel("ema_26", "t26")).alias("ema_26_gap"),
         F.avg(rel("macd", "tmacd")).alias("macd_gap"),
-        F.avg((F.signum("macd") * F.signum("tmacd") < 0).cast("double")).alias("macd_sign_flips"),
+        F.avg((F.signum(snapped(F.col("macd"), F.col("close"))) * F.signum(snapped(F.col("tmacd"), F.col("close"))) < 0)
+              .cast("double")).alias("macd_sign_flips"),
     )
 
 
@@ -167,7 +170,9 @@ SELECT s.symbol, count(*) AS bars,
        avg(abs(s.ema_12 - t.ema_12) / abs(s.close)) AS ema_12_gap,
        avg(abs(s.ema_26 - t.ema_26) / abs(s.close)) AS ema_26_gap,
        avg(abs(s.macd - t.macd) / abs(s.close)) AS macd_gap,
-       avg(CAST(sign(s.macd) * sign(t.macd) < 0 AS DOUBLE)) AS macd_sign_flips
+       avg(CAST(sign(CASE WHEN abs(s.macd) <= 1e-12 * abs(s.close) THEN 0.0 ELSE s.macd END)
+                * sign(CASE WHEN abs(t.macd) <= 1e-12 * abs(s.close) THEN 0.0 ELSE t.macd END) < 0 AS DOUBLE))
+         AS macd_sign_flips
 FROM ({SILVER_ROWS_SQL}) s JOIN ({RECURSIVE_SQL["ema_recursive"]}) t ON s.symbol = t.symbol AND s.date = t.date
 WHERE s.close <> 0
 GROUP BY s.symbol"""

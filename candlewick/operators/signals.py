@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.dates import day_lit
+from candlewick.functions.numeric import snapped
 from candlewick.operators.indicators import last_rows, series_window
 
 
@@ -35,16 +36,6 @@ def bollinger_breakouts(silver: DataFrame, warmup: int = 20) -> DataFrame:
     )
 
 
-#: Differences smaller than this fraction of the close count as zero when detecting crossings:
-#: two averages that are equal in exact arithmetic can differ by rounding noise (about 1e-15).
-CROSS_TOLERANCE = 1e-12
-
-
-def snapped(value, scale) -> F.Column:
-    """``value``, or exactly 0 when it is within rounding noise of zero relative to ``scale``."""
-    return F.when(F.abs(value) <= F.lit(CROSS_TOLERANCE) * F.abs(scale), F.lit(0.0)).otherwise(value)
-
-
 def _crossings(df: DataFrame, value, warmup: int, up: str, down: str, keep: list[str]) -> DataFrame:
     value = snapped(value, F.col("close"))
     w = series_window()

@@ -63,6 +63,20 @@ def duck(lake):
     con.close()
 
 
+@pytest.fixture(scope="session")
+def odd_duck():
+    """DuckDB views over the small tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_dir(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(path, name)}')")
+    yield path, con
+    con.close()
+
+
 @pytest.fixture()
 def scratch():
     """A fresh scratch folder per test."""
