@@ -114,7 +114,7 @@ def rolling_extremes(bars: DataFrame, rows: int = 252) -> DataFrame:
 def return_anomalies(silver: DataFrame, lookback: int = 60, min_values: int = 20, z_limit: float = 4.0) -> DataFrame:
     """Daily returns at least ``z_limit`` sample deviations from the symbol's previous ``lookback`` rows.
 
-    The reference distribution excludes the current row and skips null
+    The comparison window excludes the current row and skips null
     returns; it needs ``min_values`` values and a non-zero deviation.
     """
     ref = series_window().rowsBetween(-lookback, -1)
