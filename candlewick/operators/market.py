@@ -44,7 +44,9 @@ def return_rank(silver: DataFrame) -> DataFrame:
     collapses ties first and splits very large dates into value buckets, so
     no task sorts a whole date's cross-section.
     """
-    rets = _returns(silver).select("date", "symbol", "daily_return")
+    # The ranking reads its input twice (sizes, then ranks); a reliable
+    # checkpoint of the three narrow columns avoids recomputing the indicators.
+    rets = _returns(silver).select("date", "symbol", "daily_return").checkpoint(eager=True)
     ranked = ranks_within_groups(rets, "date", "daily_return")
     pct = F.when(F.col("_n") > 1, (F.col("rank") - 1) / (F.col("_n") - 1)).otherwise(F.lit(0.0))
     return ranked.select("date", "symbol", "daily_return", pct.alias("rank_pct"))

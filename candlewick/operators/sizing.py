@@ -120,13 +120,24 @@ def ranks_within_groups(
        ``(group, value)``.
 
     Bucket boundaries are fixed before the ranking runs, so every branch of
-    the plan sees the same buckets even if tasks are recomputed.
+    the plan sees the same buckets even if tasks are recomputed.  When no
+    group exceeds ``task_rows`` (known from one aggregation), a plain
+    per-group window is used instead.
     """
     spark = df.sparkSession
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.filter(F.col("_n") > task_rows)
+    hot = sizes.filter(F.col("_n") > task_rows).collect()
+    if not hot:
+        # Every group fits one task: rank inside a plain per-group window.
+        w = Window.partitionBy(group)
+        return df.select(
+            "*",
+            F.rank().over(w.orderBy(value)).cast("bigint").alias(name),
+            F.count(F.lit(1)).over(w).alias("_n"),
+        )
+    hot_groups = spark.createDataFrame([(r[group],) for r in hot], df.select(group).schema)
     cuts = (
-        df.join(F.broadcast(hot), group, "left_semi")
+        df.join(F.broadcast(hot_groups), group, "left_semi")
         .groupBy(group)
         .agg(F.percentile_approx(value, [i / 64 for i in range(1, 64)], 10_000).alias("_q"),
              F.count(F.lit(1)).alias("_n"))
