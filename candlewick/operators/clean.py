@@ -164,14 +164,20 @@ def duplicate_bar_report(bronze: DataFrame) -> DataFrame:
     """Stored bars present more than once for one (symbol, date).
 
     Over rows with a real close: ``copies`` counts them, ``versions`` counts
-    distinct value tuples (nulls equal), ``kept_volume`` is the volume of the
-    copy cleaning keeps.
+    distinct stored value tuples (open to volume as stored, nulls equal),
+    ``kept_volume`` is the volume of the copy cleaning keeps.
     """
-    typed = typed_bars(bronze)
+    df = snake_case_bronze(bronze)
+    typed = df.select(
+        _date_of(df).alias("date"),
+        F.col("symbol"),
+        F.struct(*[F.col(c) for c in PRICE_COLUMNS + ["volume"]]).alias("v"),
+        *[F.col(c).try_cast("double").alias(c) for c in PRICE_COLUMNS],
+        F.col("volume").try_cast("double").try_cast("bigint").alias("volume"),
+    )
     valid = typed.filter(complete_rows(typed))
-    values = F.struct(*[F.col(c) for c in PRICE_COLUMNS + ["volume"]])
-    # Distinct tuples first (a pre-aggregation), then one row per key.
-    per_version = valid.groupBy("symbol", "date", values.alias("v")).agg(
+    # Distinct stored tuples first (a pre-aggregation), then one row per key.
+    per_version = valid.groupBy("symbol", "date", "v").agg(
         F.count(F.lit(1)).alias("n"), F.max(winner_struct()).alias("w")
     )
     return (
@@ -256,8 +262,7 @@ SELECT {_BRONZE_COLS}, 'duplicate' FROM ranked WHERE rn > 1
 #: DuckDB SQL of :func:`duplicate_bar_report` over a ``bronze_bars`` view.
 DUPLICATE_BAR_REPORT_SQL = """
 WITH typed AS (
-  SELECT CAST(bar_date AS DATE) AS date, symbol, open, high, low, close, adj_close,
-         TRY_CAST(trunc(volume) AS BIGINT) AS volume
+  SELECT CAST(bar_date AS DATE) AS date, symbol, open, high, low, close, adj_close, volume
   FROM bronze_bars
   WHERE bar_date IS NOT NULL AND symbol IS NOT NULL AND close IS NOT NULL AND NOT isnan(close)
 ), kept AS (""" + CLEAN_BARS_SQL + """)
