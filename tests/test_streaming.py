@@ -82,3 +82,36 @@ def test_refined_rows_match_batch(spark, feed_files, scratch):
         ]), lambda x: x)
     )
     assert diffs.count() == 0
+
+
+def test_day_coverage_resumes_after_restart(spark, tiny_lake, scratch):
+    from candlewick.functions.dates import text_date
+    from candlewick.streaming.feed_stream import day_coverage, run_aggregate
+
+    feed = spark.read.parquet(f"{tiny_lake}/quote_feed.parquet")
+    folder, state = f"{scratch}/deliveries", _state(scratch)
+    halves = feed.withColumn("_h", F.pmod(F.xxhash64("fetch_id", "ticker", "bar_date"), F.lit(2)))
+
+    def deliver(half, name):
+        halves.filter(F.col("_h") == half).drop("_h").coalesce(2).write.parquet(f"{folder}/{name}")
+        for f in os.listdir(f"{folder}/{name}"):
+            if f.endswith(".parquet"):
+                os.link(f"{folder}/{name}/{f}", f"{folder}/{name}-{f}")
+
+    deliver(0, "first")
+
+    def run_once():
+        stream = feed_stream(spark, folder).filter(F.input_file_name().rlike("/deliveries/[a-z]+-part"))
+        run_aggregate(day_coverage(stream), f"{state}/table", f"{state}/checkpoint").awaitTermination()
+
+    run_once()
+    deliver(1, "second")
+    run_once()
+    got = spark.read.parquet(f"{state}/table")
+    d = feed.withColumn("date", text_date("bar_date"))
+    expected = d.groupBy("date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.when(F.col("close").isNotNull(), F.col("ticker"))).alias("symbols"),
+        F.count_distinct("fetch_id").alias("fetches"),
+    )
+    assert _same(got.select("date", "rows", "symbols", "fetches"), expected)
