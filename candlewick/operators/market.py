@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.dates import bar_day, day_lit
 from candlewick.operators.sizing import ranks_within_groups, sized_broadcast, top_k_per_group
+from candlewick.sources.workdir import checkpoint_root
 
 
 def _returns(silver: DataFrame) -> DataFrame:
@@ -46,6 +47,7 @@ def return_rank(silver: DataFrame) -> DataFrame:
     """
     # The ranking reads its input twice (sizes, then ranks); a reliable
     # checkpoint of the three narrow columns avoids recomputing the indicators.
+    checkpoint_root(silver.sparkSession)
     rets = _returns(silver).select("date", "symbol", "daily_return").checkpoint(eager=True)
     ranked = ranks_within_groups(rets, "date", "daily_return")
     pct = F.when(F.col("_n") > 1, (F.col("rank") - 1) / (F.col("_n") - 1)).otherwise(F.lit(0.0))

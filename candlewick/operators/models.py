@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.indicators import series_window
+from candlewick.sources.workdir import checkpoint_root
 
 
 def volume_forecast_model(silver: DataFrame) -> DataFrame:
@@ -148,6 +149,7 @@ def symbol_clusters(silver: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     shared checkpoint folder so k-means iterates over stored rows instead of
     recomputing the refined table on every pass.
     """
+    checkpoint_root(silver.sparkSession)
     prof = symbol_profiles(silver).checkpoint(eager=True)
     features = Pipeline(stages=[
         VectorAssembler(inputCols=["mean_return", "volatility"], outputCol="raw"),
