@@ -115,3 +115,16 @@ def test_day_coverage_resumes_after_restart(spark, tiny_lake, scratch):
         F.count_distinct("fetch_id").alias("fetches"),
     )
     assert _same(got.select("date", "rows", "symbols", "fetches"), expected)
+
+
+def test_refined_rows_restart_ends_with_the_same_table(spark, feed_files, scratch):
+    folder, feed = feed_files
+    state = _state(scratch)
+    first = RefinedRowsJob(spark, state)
+    q = first.start(_stream(spark, folder, 3), available_now=False)
+    q.processAllAvailable()
+    q.stop()
+    RefinedRowsJob(spark, state).start(_stream(spark, folder, 3)).awaitTermination()
+    uninterrupted = RefinedRowsJob(spark, _state(scratch))
+    uninterrupted.start(_stream(spark, folder, 6)).awaitTermination()
+    assert _same(RefinedRowsJob(spark, state).refined(), uninterrupted.refined())
