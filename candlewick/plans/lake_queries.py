@@ -516,6 +516,9 @@ def feed_stream_lateness(spark: SparkSession, root: str) -> DataFrame:
     return _stream_aggregate(spark, root, "feed_stream_lateness", lateness_histogram)
 
 
+# ---------------------------------------------------------------- trigger replay and model checks
+
+
 def scheduled_runs(spark: SparkSession, root: str) -> DataFrame:
     """Replay every trigger over a copy of the stored bronze; returns the run log.
 
