@@ -132,6 +132,22 @@ SELECT *, CASE WHEN ends_with(ticker, '.NS') THEN substr(ticker, 1, length(ticke
 FROM quote_feed
 """
 
+def tag_single_symbol(frame: DataFrame, symbol: str, date_col: str = "bar_date") -> DataFrame:
+    """Long bronze rows from a flat one-ticker download: every row labelled with ``symbol``.
+
+    A download for a single ticker has plain bar columns instead of one
+    struct per ticker; this gives it the same shape as :func:`panel_ingest`.
+    """
+    return project_bronze(frame.withColumnRenamed(date_col, "bar_date").withColumn("symbol", F.lit(symbol)))
+
+
+def project_bronze(rows: DataFrame) -> DataFrame:
+    """Keep whichever of the eight bronze columns exist, in bronze order; others are dropped."""
+    from candlewick.schema import BRONZE_COLUMNS
+
+    return rows.select(*[c for c in BRONZE_COLUMNS if c in rows.columns])
+
+
 #: DuckDB SQL of :func:`universe_quotes` over ``listing`` and ``quote_feed`` views.
 UNIVERSE_QUOTES_SQL = f"SELECT f.*, u.symbol FROM quote_feed f JOIN ({_LISTED_SQL}) u ON f.ticker = u.ticker"
 

@@ -86,3 +86,19 @@ def test_gate_is_false_not_null(spark):
         2: (dt.date(2024, 12, 21), dt.date(2024, 12, 20), False),
         3: (dt.date(2019, 1, 1), None, False),
     }
+
+
+def test_single_ticker_download_and_projection(spark):
+    from candlewick.operators.feed import project_bronze, tag_single_symbol
+
+    flat = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 2), 1.0, 2.0, 0.5, 1.5, 1.5, 10.0, 0.0), (dt.datetime(2024, 1, 3), None, None, None,
+                                                                        None, None, None, None)],
+        "bar_date timestamp_ntz, open double, high double, low double, close double, adj_close double, "
+        "volume double, dividends double",
+    )
+    out = tag_single_symbol(flat, "ABC&D")
+    assert out.columns == ["bar_date", "symbol", "open", "high", "low", "close", "adj_close", "volume"]
+    assert out.count() == 2 and {r.symbol for r in out.collect()} == {"ABC&D"}
+    partial = project_bronze(flat.select("volume", "bar_date", "close"))
+    assert partial.columns == ["bar_date", "close", "volume"]
