@@ -148,6 +148,30 @@ def project_bronze(rows: DataFrame) -> DataFrame:
     return rows.select(*[c for c in BRONZE_COLUMNS if c in rows.columns])
 
 
+def feed_day_completeness(listing: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per exchange date in the feed: listed symbols, how many were delivered with a usable close, the shortfall.
+
+    A symbol counts as delivered on a date when any delivery of that date
+    carries a non-null, non-NaN close for it.  Counts only - distinct
+    (date, ticker) pairs are folded map-side and joined to the broadcast
+    universe - so dates are never paired with the whole universe.
+    """
+    universe = universe_tickers(listing)
+    listed = universe.count()
+    usable = feed.filter(F.col("close").isNotNull() & ~F.isnan("close"))
+    pairs = usable.select(text_date("bar_date").alias("date"), "ticker").distinct()
+    delivered = pairs.join(sized_broadcast(universe.select("ticker")), "ticker", "left_semi").groupBy("date").agg(
+        F.count(F.lit(1)).alias("delivered")
+    )
+    dates = feed.select(text_date("bar_date").alias("date")).distinct()
+    return dates.join(delivered, "date", "left").select(
+        "date",
+        F.lit(listed).cast("bigint").alias("listed"),
+        F.coalesce(F.col("delivered"), F.lit(0)).cast("bigint").alias("delivered"),
+        (F.lit(listed) - F.coalesce(F.col("delivered"), F.lit(0))).cast("bigint").alias("missing"),
+    )
+
+
 #: DuckDB SQL of :func:`universe_quotes` over ``listing`` and ``quote_feed`` views.
 UNIVERSE_QUOTES_SQL = f"SELECT f.*, u.symbol FROM quote_feed f JOIN ({_LISTED_SQL}) u ON f.ticker = u.ticker"
 
@@ -255,3 +279,18 @@ SELECT date, count(*) AS same_day_bars, count(*) FILTER (WHERE rev) AS revised,
          AS mean_abs_close_change
 FROM bars GROUP BY date
 """
+
+
+#: DuckDB SQL of :func:`feed_day_completeness` over ``listing`` and ``quote_feed`` views.
+FEED_DAY_COMPLETENESS_SQL = f"""
+WITH u AS ({_LISTED_SQL}),
+d AS (SELECT DISTINCT TRY_CAST(substr(bar_date, 1, 10) AS DATE) AS date FROM quote_feed),
+got AS (
+  SELECT TRY_CAST(substr(bar_date, 1, 10) AS DATE) AS date, count(DISTINCT ticker) AS delivered
+  FROM quote_feed WHERE close IS NOT NULL AND NOT isnan(close) AND ticker IN (SELECT ticker FROM u)
+  GROUP BY 1
+)
+SELECT d.date, (SELECT count(*) FROM u) AS listed, coalesce(got.delivered, 0) AS delivered,
+       (SELECT count(*) FROM u) - coalesce(got.delivered, 0) AS missing
+FROM d LEFT JOIN got ON d.date IS NOT DISTINCT FROM got.date
+"""

@@ -170,6 +170,11 @@ def feed_revisions(spark: SparkSession, root: str) -> DataFrame:
     return feed_ops.feed_revisions(load(spark, root, "quote_feed"))
 
 
+def feed_day_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per exchange date, listed symbols delivered with a usable close and the shortfall."""
+    return feed_ops.feed_day_completeness(load(spark, root, "listing"), load(spark, root, "quote_feed"))
+
+
 def panel_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Long bronze rows from the wide vendor panel."""
     return feed_ops.panel_ingest(load(spark, root, "quote_panel"))
