@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.quality import fit_quality_model, score_quality
 from candlewick.llm.sentencepiece_codec import decode_ids, encode_texts, read_model
+from candlewick.llm.simhash_dedup import near_duplicate_groups
 from candlewick.llm.tables import read_documents, whole_text
 from candlewick.sources.lake import load
 
@@ -37,3 +38,9 @@ def sentencepiece_digests(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents whose fingerprints over three-word shingles differ in at most two bits."""
+    groups = near_duplicate_groups(read_documents(spark, root), words=3, radius=2)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
