@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.llm.language_model import score_texts, train_language_model
 from candlewick.llm.quality import fit_quality_model, score_quality
 from candlewick.llm.sentencepiece_codec import decode_ids, encode_texts, read_model
 from candlewick.llm.simhash_dedup import near_duplicate_groups
@@ -44,3 +45,13 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group documents whose fingerprints over three-word shingles differ in at most two bits."""
     groups = near_duplicate_groups(read_documents(spark, root), words=3, radius=2)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document; a seventh of the ids (``held_out``) never trains the model."""
+    docs = read_documents(spark, root)
+    model, counts = train_language_model(docs.filter(id_remainder(7) != 2))
+    return score_texts(docs, model, counts).select(
+        "doc_id", (id_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
