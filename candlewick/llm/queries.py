@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.language_model import score_texts, train_language_model
+from candlewick.llm.mixing import mix_sources
 from candlewick.llm.quality import fit_quality_model, score_quality
 from candlewick.llm.sentencepiece_codec import decode_ids, encode_texts, read_model
 from candlewick.llm.simhash_dedup import near_duplicate_groups
@@ -55,3 +56,9 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", (id_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Mix all documents to one and a half times their words, with source weights 5, 2 and 1 in turn."""
+    mix = mix_sources(read_documents(spark, root), weights=(5, 2, 1), share=1.5, cap=2)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "rate")
