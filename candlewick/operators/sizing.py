@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candlewick.sources.workdir import checkpoint_root
+
 #: Largest side, in bytes of Spark's plan estimate, that :func:`sized_broadcast` broadcasts.
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
@@ -40,31 +42,24 @@ def sized_broadcast(small: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) ->
 def with_positions(df: DataFrame, order: list[str], name: str = "position", partitions: int | None = None) -> DataFrame:
     """Append the 1-based position of each row in the global ascending ``order``.
 
-    The order columns alone are range-partitioned and sorted within
-    partitions; each partition counts its rows, a running offset over those
-    per-partition counts (one row per partition) is joined back, and a
-    key's position is its offset plus its place inside the partition.  Both
-    uses of the range-partitioned keys share one exchange, so they agree on
-    the partitioning.  No task ever holds more than one range partition.
-    ``order`` must be unique per row.
+    The order columns alone are range-partitioned, sorted within partitions and
+    checkpointed, so the counting and the numbering below read the same
+    partitions whatever the optimizer does and whichever task is repeated.  A
+    key's position is its place inside its partition plus the rows of all
+    partitions before (one number per partition).  ``order`` must be unique per
+    row.
     """
+    checkpoint_root(df.sparkSession)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    keys = df.select(*order)
-    ranged = keys.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.select(
-        *order,
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
+    ranged = df.select(*order).repartitionByRange(n, *order).sortWithinPartitions(*order)
     # monotonically_increasing_id packs the partition id in the upper 31 bits.
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    mid = F.monotonically_increasing_id()
+    tagged = ranged.select(*order, F.shiftright(mid, 33).alias("_pid"), mid.bitwiseAND((1 << 33) - 1).alias("_at")).checkpoint()
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     positions = tagged.join(F.broadcast(offsets), "_pid").select(
-        *order, (F.coalesce(F.col("_off"), F.lit(0)) + local + 1).cast("bigint").alias(name)
+        *order, (F.col("_off") + F.col("_at") + 1).cast("bigint").alias(name)
     )
     return df.join(positions, order)
 
