@@ -10,7 +10,8 @@ from candlewick.llm.mixing import mix_sources
 from candlewick.llm.quality import fit_quality_model, score_quality
 from candlewick.llm.sentencepiece_codec import decode_ids, encode_texts, read_model
 from candlewick.llm.simhash_dedup import near_duplicate_groups
-from candlewick.llm.tables import read_documents, whole_text
+from candlewick.llm.tables import read_documents, stored, whole_text
+from candlewick.llm.text_fingerprints import compare_edited, near_fingerprints
 from candlewick.sources.lake import load
 
 
@@ -62,3 +63,14 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Mix all documents to one and a half times their words, with source weights 5, 2 and 1 in turn."""
     mix = mix_sources(read_documents(spark, root), weights=(5, 2, 1), share=1.5, cap=2)
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "rate")
+
+
+def text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint every document and an edited version; every hundredth id also counts its near documents.
+
+    ``near_documents`` is the number of other documents within three bits (null
+    where ``doc_id`` isn't divisible by 100).
+    """
+    prints = stored(compare_edited(read_documents(spark, root)), "text-fingerprints")
+    near = near_fingerprints(prints.filter(F.col("doc_id") % 100 == 0), prints, radius=3)
+    return prints.join(near.select(F.col("query").alias("doc_id"), F.col("near").alias("near_documents")), "doc_id", "left")
