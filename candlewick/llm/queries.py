@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.llm.binary_search import sign_codes, top_k
 from candlewick.llm.language_model import score_texts, train_language_model
 from candlewick.llm.mixing import mix_sources
+from candlewick.llm.pseudonyms import pseudonymise_documents
 from candlewick.llm.quality import fit_quality_model, score_quality
 from candlewick.llm.sentencepiece_codec import decode_ids, encode_texts, read_model
 from candlewick.llm.simhash_dedup import near_duplicate_groups
@@ -74,3 +78,24 @@ def text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     prints = stored(compare_edited(read_documents(spark, root)), "text-fingerprints")
     near = near_fingerprints(prints.filter(F.col("doc_id") % 100 == 0), prints, radius=3)
     return prints.join(near.select(F.col("query").alias("doc_id"), F.col("near").alias("near_documents")), "doc_id", "left")
+
+
+def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with personal data replaced, and the kinds of what was found in it.
+
+    The key comes from the environment variable PSEUDONYM_KEY; without it a
+    public default makes runs comparable but protects nothing.
+    """
+    docs = read_documents(spark, root).select("doc_id", "text")
+    return pseudonymise_documents(docs, pseudonym_key())
+
+
+def pseudonym_key() -> bytes:
+    """The secret behind the pseudonyms."""
+    return os.environ.get("PSEUDONYM_KEY", "not a secret").encode()
+
+
+def nearest_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest binary codes of every hundredth embedding, among all embeddings."""
+    codes = stored(sign_codes(load(spark, root, "embeddings")), "binary-search")
+    return top_k(codes, codes.filter(F.col("vec_id") % 100 == 0), k=10)
