@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.binary_search import sign_codes, top_k
 from candlewick.llm.language_model import score_texts, train_language_model
+from candlewick.llm.main_text import extract_main_text, fit_main_text_model
 from candlewick.llm.mixing import mix_sources
 from candlewick.llm.pseudonyms import pseudonymise_documents
 from candlewick.llm.quality import fit_quality_model, score_quality
@@ -99,3 +100,9 @@ def nearest_codes(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest binary codes of every hundredth embedding, among all embeddings."""
     codes = stored(sign_codes(load(spark, root, "embeddings")), "binary-search")
     return top_k(codes, codes.filter(F.col("vec_id") % 100 == 0), k=10)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extract_main_text(load(spark, root, "pages"), fit_main_text_model())
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
