@@ -102,7 +102,8 @@ def balance(cells: DataFrame, targets: DataFrame, cap: float, tolerance: float =
         state = after.drop("off")
         if after.filter("off").isEmpty():
             break
-    return state.select("source", "source_size", "target", "tilt")
+    # Sums of doubles depend on the order of tasks in their last digits; rounding them off makes reruns agree.
+    return state.select("source", "source_size", "target", F.round("tilt", 12).alias("tilt"))
 
 
 def mix_sources(
