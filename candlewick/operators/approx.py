@@ -15,7 +15,7 @@ from candlewick.functions.dates import text_date
 QUANTILE_ACCURACY = 10_000
 
 #: log2 of the register count of the distinct-count sketches.
-HLL_LG_K = 12
+HLL_LG_K = 14
 
 
 def approx_daily_tickers(feed: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:

@@ -125,8 +125,8 @@ def bar_quarantine(bronze: DataFrame) -> DataFrame:
     identical winning copies exactly one is kept.  Clean rows plus
     quarantined rows always equal the input row count.
 
-    The winner of each key is found by an aggregation; rows then meet their
-    winner in an equi-join (adaptive execution splits a skewed key), and
+    The winner of each key stored more than once is found by an aggregation;
+    only rows of such keys meet their winner in an equi-join (adaptive execution splits a skewed key), and
     surplus identical copies of the winner are re-emitted from a count
     instead of being ranked inside one task.
     """
@@ -145,7 +145,9 @@ def bar_quarantine(bronze: DataFrame) -> DataFrame:
     rejected = tagged.filter(F.col("reason").isNotNull()).select(*cols, "reason")
 
     valid = tagged.filter(F.col("reason").isNull()).withColumn("_row", _ranked_row(cols))
-    winners = valid.groupBy("symbol", "_date").agg(F.max("_row").alias("_win"))
+    winners = valid.groupBy("symbol", "_date").agg(
+        F.max("_row").alias("_win"), F.count(F.lit(1)).alias("_stored")
+    ).filter("_stored > 1").drop("_stored")
     joined = valid.join(winners, ["symbol", "_date"], "inner").withColumn(
         "_is_winner", F.col("_row").eqNullSafe(F.col("_win"))
     )

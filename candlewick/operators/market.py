@@ -3,8 +3,7 @@
 Per-date work meets a different scale risk than per-symbol work: one date
 holds one row per traded symbol, which is unbounded as the universe grows.
 Per-date counts and means are plain aggregations (combined map-side); the
-top-k report ranks inside salted sub-groups first, so no task ranks a whole
-date; running totals are windows over the per-date aggregate, one row per
+top-k report keeps the best rows of each date before the exchange; running totals are windows over the per-date aggregate, one row per
 date.
 """
 
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.dates import bar_day, day_lit
-from candlewick.operators.sizing import ranks_within_groups, sized_broadcast, top_k_per_group
+from candlewick.operators.sizing import ranks_within_groups, sized_broadcast
 from candlewick.sources.workdir import checkpoint_root
 
 
@@ -27,23 +26,24 @@ def _returns(silver: DataFrame) -> DataFrame:
 def daily_top_movers(silver: DataFrame, k: int = 10) -> DataFrame:
     """Per date, the ``k`` biggest gainers and losers by daily return (ties by symbol)."""
     rets = _returns(silver).select("date", "symbol", "daily_return", "close")
-    gainers = top_k_per_group(
-        rets, ["date"], [F.desc("daily_return"), F.asc("symbol")], k, salt_on="symbol"
-    ).withColumn("side", F.lit("gainer"))
-    losers = top_k_per_group(
-        rets, ["date"], [F.asc("daily_return"), F.asc("symbol")], k, salt_on="symbol"
-    ).withColumn("side", F.lit("loser"))
-    return gainers.unionByName(losers).select(
-        "date", "side", F.col("rank").cast("int").alias("rank"), "symbol", "daily_return", "close"
+    # Each row stands once on either side; ranked together, both sides need one pass.  Spark keeps
+    # only the first k rows of each group before the exchange, so no task receives a whole date.
+    sides = F.explode(F.array(
+        F.struct(F.lit("gainer").alias("side"), (-F.col("daily_return")).alias("order")),
+        F.struct(F.lit("loser").alias("side"), F.col("daily_return").alias("order")),
+    ))
+    both = rets.select("*", sides.alias("s")).select("date", "s.side", "s.order", "symbol", "daily_return", "close")
+    rank = F.row_number().over(Window.partitionBy("date", "side").orderBy("order", "symbol"))
+    return both.withColumn("rank", rank).filter(F.col("rank") <= k).select(
+        "date", "side", "rank", "symbol", "daily_return", "close"
     )
 
 
 def return_rank(silver: DataFrame) -> DataFrame:
     """Percentile rank of each daily return within its date: ``(rank - 1) / (n - 1)``, 0 when alone.
 
-    Ties share the lowest rank.  Ranks come from a distributed ranking that
-    collapses ties first and splits very large dates into value buckets, so
-    no task sorts a whole date's cross-section.
+    Ties share the lowest rank.  Ranks come from running totals over all dates
+    in order, so no task sorts a whole date's cross-section.
     """
     # The ranking reads its input twice (sizes, then ranks); a reliable
     # checkpoint of the three narrow columns avoids recomputing the indicators.

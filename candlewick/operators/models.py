@@ -83,30 +83,41 @@ def direction_features() -> dict:
     }
 
 
+#: What a feature takes where it is undefined (no volume, no band width): neither high nor low.
+NEUTRAL = {"rsi": 0.5, "band_pos": 0.5, "vol_ratio": 1.0}
+
+
 def direction_examples(silver: DataFrame) -> DataFrame:
-    """Labelled rows: features of each refined row and whether the next close is higher."""
+    """Labelled rows: features of each refined row, whether the next close is higher, and that close's date.
+
+    Every row with a next bar takes part; undefined features are neutral.
+    """
     nxt = F.lead("close").over(series_window())
     features = direction_features()
-    df = silver.select("symbol", "date", "close", *[c.alias(k) for k, c in features.items()],
-                       nxt.alias("_next"))
-    cond = F.col("_next").isNotNull()
-    for k in features:
-        cond = cond & F.col(k).isNotNull() & ~F.isnan(k)
-    return df.filter(cond).withColumn("label", (F.col("_next") > F.col("close")).cast("double")).drop("_next")
+    known = [F.coalesce(F.nanvl(c, F.lit(None)), F.lit(NEUTRAL.get(k, 0.0))).alias(k) for k, c in features.items()]
+    next_date = F.lead("date").over(series_window()).alias("next_date")
+    df = silver.select("symbol", "date", "close", *known, nxt.alias("_next"), next_date)
+    return df.filter(F.col("_next").isNotNull()).withColumn("label", (F.col("_next") > F.col("close")).cast("double")).drop("_next")
 
 
 def direction_classifier(silver: DataFrame, test_share: float = 0.2) -> DataFrame:
     """Train on the earlier dates, score the latest ``test_share`` of dates; one metrics row per split.
 
     Columns: ``split`` (train/test), ``rows``, ``accuracy``, ``base_rate``
-    (share of rising next closes), ``auc`` (area under the ROC curve).
+    (share of rising next closes), ``auc`` (area under the ROC curve).  Rows
+    whose next close falls into the test dates belong to neither split.  No row
+    comes back when there is nothing to train on.
     """
+    schema = "split string, rows bigint, accuracy double, base_rate double, auc double"
     examples = direction_examples(silver).cache()
     cutoff = examples.agg(
         F.percentile_approx(F.unix_date("date"), 1.0 - test_share, 10_000).alias("d")
     ).first()["d"]
-    split = F.when(F.unix_date("date") <= F.lit(cutoff), F.lit("train")).otherwise(F.lit("test"))
-    data = examples.withColumn("split", split)
+    split = F.when(F.unix_date("next_date") <= F.lit(cutoff), "train").when(F.unix_date("date") > F.lit(cutoff), "test")
+    data = examples.withColumn("split", split).filter(F.col("split").isNotNull())
+    if data.filter(F.col("split") == "train").isEmpty():
+        examples.unpersist()
+        return silver.sparkSession.createDataFrame([], schema)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(direction_features()), outputCol="raw", handleInvalid="skip"),
         StandardScaler(inputCol="raw", outputCol="features"),
@@ -126,20 +137,16 @@ def direction_classifier(silver: DataFrame, test_share: float = 0.2) -> DataFram
     ).collect()
     examples.unpersist()
     rows = [(m["split"], m["rows"], m["accuracy"], m["base_rate"], auc.get(m["split"])) for m in metrics]
-    return silver.sparkSession.createDataFrame(
-        rows, "split string, rows bigint, accuracy double, base_rate double, auc double"
-    )
+    return silver.sparkSession.createDataFrame(rows, schema)
 
 
-def symbol_profiles(silver: DataFrame, periods_per_year: int = 252, min_returns: int = 20) -> DataFrame:
-    """Per symbol: annualised mean return and volatility of its daily returns."""
-    rets = silver.filter(F.col("daily_return").isNotNull())
-    prof = rets.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n"),
+def symbol_profiles(silver: DataFrame, periods_per_year: int = 252) -> DataFrame:
+    """Per symbol: annualised mean return and volatility of its daily returns (null where undefined)."""
+    return silver.groupBy("symbol").agg(
+        F.count("daily_return").alias("n"),
         (F.avg("daily_return") * periods_per_year).alias("mean_return"),
         (F.stddev_samp("daily_return") * math.sqrt(periods_per_year)).alias("volatility"),
     )
-    return prof.filter((F.col("n") >= min_returns) & F.col("volatility").isNotNull())
 
 
 def symbol_clusters(silver: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
@@ -147,16 +154,19 @@ def symbol_clusters(silver: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
 
     The per-symbol profiles (one row per symbol) are checkpointed to the
     shared checkpoint folder so k-means iterates over stored rows instead of
-    recomputing the refined table on every pass.
+    recomputing the refined table on every pass.  A symbol with fewer than two
+    returns has no volatility; it stays in the result with a null cluster.
     """
     checkpoint_root(silver.sparkSession)
-    prof = symbol_profiles(silver).checkpoint(eager=True)
+    every = symbol_profiles(silver).checkpoint(eager=True)
+    prof = every.filter(F.col("volatility").isNotNull())
+    if prof.isEmpty():
+        return every.select("symbol", "n", "mean_return", "volatility", F.lit(None).cast("int").alias("cluster"))
     features = Pipeline(stages=[
         VectorAssembler(inputCols=["mean_return", "volatility"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
     ]).fit(prof).transform(prof)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")
     model = kmeans.fit(features)
-    return model.transform(features).select(
-        "symbol", "n", "mean_return", "volatility", F.col("cluster").cast("int")
-    )
+    clusters = model.transform(features).select("symbol", F.col("cluster").cast("int"))
+    return every.join(clusters, "symbol", "left").select("symbol", "n", "mean_return", "volatility", "cluster")

@@ -1,15 +1,14 @@
-"""Distribution helpers: checked broadcasts, global positions, salted top-k.
+"""Distribution helpers: checked broadcasts, running totals, positions and ranks.
 
 These keep small-side joins cheap without trusting a side to stay small,
-and give ordinal positions and per-group top-k without funnelling a whole
-table or a whole hot group through one task.
+and give positions and ranks without funnelling a whole table or a whole hot
+group through one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from candlewick.sources.workdir import checkpoint_root
 
@@ -39,128 +38,47 @@ def sized_broadcast(small: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) ->
     return small
 
 
-def with_positions(df: DataFrame, order: list[str], name: str = "position", partitions: int | None = None) -> DataFrame:
-    """Append the 1-based position of each row in the global ascending ``order``.
-
-    The order columns alone are range-partitioned, sorted within partitions and
-    checkpointed, so the counting and the numbering below read the same
-    partitions whatever the optimizer does and whichever task is repeated.  A
-    key's position is its place inside its partition plus the rows of all
-    partitions before (one number per partition).  ``order`` must be unique per
-    row.
+def running_totals(df: DataFrame, order: list[str], weight: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Append ``name``: the sum of ``weight`` over all rows before each row in the global ascending ``order``.
+
+    Rows are range-partitioned once and checkpointed with their partition's
+    number, so sums and offsets read the same partitions whatever the optimizer
+    does and whichever task is repeated.  A row's total is that of the rows
+    before it in its partition plus that of all partitions before (one number
+    each).  ``order`` must be unique per row.
     """
     checkpoint_root(df.sparkSession)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.select(*order).repartitionByRange(n, *order).sortWithinPartitions(*order)
-    # monotonically_increasing_id packs the partition id in the upper 31 bits.
-    mid = F.monotonically_increasing_id()
-    tagged = ranged.select(*order, F.shiftright(mid, 33).alias("_pid"), mid.bitwiseAND((1 << 33) - 1).alias("_at")).checkpoint()
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    positions = tagged.join(F.broadcast(offsets), "_pid").select(
-        *order, (F.col("_off") + F.col("_at") + 1).cast("bigint").alias(name)
-    )
-    return df.join(positions, order)
-
-
-def top_k_per_group(
-    df: DataFrame,
-    group: list[str],
-    order: list[Column],
-    k: int,
-    rank_name: str = "rank",
-    salt_buckets: int = 16,
-    salt_on: str | None = None,
-) -> DataFrame:
-    """The first ``k`` rows of each group under ``order`` (ties broken by ``order`` itself).
-
-    Two stages: rows are first ranked inside ``(group, salt)`` buckets, where
-    the salt hashes ``salt_on``; only the best ``k`` of each bucket survive,
-    so the second, per-group ranking sees at most ``k x salt_buckets`` rows
-    per group however large the group is.
-    """
-    salt = F.pmod(F.xxhash64(F.col(salt_on)), F.lit(salt_buckets)) if salt_on else F.lit(0)
-    salted = df.withColumn("_salt", salt)
-    first = salted.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*group, "_salt").orderBy(*order))
-    ).filter(F.col("_r") <= k)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint()
+    sums = ranged.groupBy("_pid").agg(F.sum(weight).alias("_sum"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_pid", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        first.withColumn(rank_name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-        .filter(F.col(rank_name) <= k)
-        .drop("_salt", "_r")
+        ranged.withColumn("_in", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+        .join(F.broadcast(offsets), "_pid")
+        .withColumn(name, (F.col("_off") + F.col("_in")).cast("bigint"))
+        .drop("_pid", "_in", "_off")
     )
 
 
-#: Rows a single ranking task aims to hold before a group is split into value buckets.
-RANK_TASK_ROWS = 2_000_000
-
-
-def ranks_within_groups(
-    df: DataFrame, group: str, value: str, name: str = "rank", task_rows: int = RANK_TASK_ROWS
-) -> DataFrame:
-    """Append ``name`` = 1 + the number of rows of the same ``group`` with a smaller ``value``, and ``_n``.
+def with_positions(df: DataFrame, order: list[str], name: str = "position", partitions: int | None = None) -> DataFrame:
+    """Append the 1-based position of each row in the global ascending ``order``, which must be unique per row."""
+    keys = df.select(*order, F.lit(1).alias("_one"))
+    placed = running_totals(keys, order, "_one", "_before", partitions)
+    return df.join(placed.select(*order, (F.col("_before") + 1).alias(name)), order)
 
-    Ties share the lowest rank.  No task ever sorts a whole large group:
 
-    1. ties are collapsed first: ``(group, value) -> count`` is an
-       aggregation, combined map-side;
-    2. groups larger than ``task_rows`` are cut into value buckets at
-       approximate quantiles computed once (equal values always share a
-       bucket, so ranks stay exact);
-    3. each (group, bucket) ranks its distinct values by a running sum of
-       counts, and a running sum over the per-bucket totals - one row per
-       bucket - gives each bucket's offset;
-    4. the ranked distinct values are joined back to the rows on
-       ``(group, value)``.
+def ranks_within_groups(df: DataFrame, group: str, value: str, name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Append ``name`` = 1 + the number of rows of the same ``group`` with a smaller ``value``, and ``_n``, the group's rows.
 
-    Bucket boundaries are fixed before the ranking runs, so every branch of
-    the plan sees the same buckets even if tasks are recomputed.  When no
-    group exceeds ``task_rows`` (known from one aggregation), a plain
-    per-group window is used instead.
+    Ties share the lowest rank and are folded first.  The folded rows of all
+    groups are then summed up in one global order; a rank is the total before a
+    value less the total before its group.  A group of any size is spread over as
+    many partitions as it fills.
     """
-    spark = df.sparkSession
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.filter(F.col("_n") > task_rows).collect()
-    if not hot:
-        # Every group fits one task: rank inside a plain per-group window.
-        w = Window.partitionBy(group)
-        return df.select(
-            "*",
-            F.rank().over(w.orderBy(value)).cast("bigint").alias(name),
-            F.count(F.lit(1)).over(w).alias("_n"),
-        )
-    hot_groups = spark.createDataFrame([(r[group],) for r in hot], df.select(group).schema)
-    cuts = (
-        df.join(F.broadcast(hot_groups), group, "left_semi")
-        .groupBy(group)
-        .agg(F.percentile_approx(value, [i / 64 for i in range(1, 64)], 10_000).alias("_q"),
-             F.count(F.lit(1)).alias("_n"))
-        .collect()
-    )
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    if cuts:
-        rows = []
-        for r in cuts:
-            k = min(63, max(1, -(-r["_n"] // task_rows)))
-            step = 64 / (k + 1)
-            rows.append((r[group], sorted({r["_q"][int(step * (j + 1)) - 1] for j in range(k)})))
-        schema = T.StructType(df.select(group).schema.fields + [T.StructField("_bounds", T.ArrayType(T.DoubleType()))])
-        bounds = spark.createDataFrame(rows, schema)
-        counts = counts.join(F.broadcast(bounds), group, "left")
-        bucket = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col(value))), F.lit(0))
-        counts = counts.withColumn("_b", F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(bucket)).drop("_bounds")
-    else:
-        counts = counts.withColumn("_b", F.lit(0))
-    in_bucket = Window.partitionBy(group, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    local = counts.withColumn("_below", F.coalesce(F.sum("_c").over(in_bucket), F.lit(0)))
-    totals = counts.groupBy(group, "_b").agg(F.sum("_c").alias("_t"))
-    offsets = totals.select(
-        group, "_b",
-        F.coalesce(F.sum("_t").over(Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_off"),
-    )
-    ranked = local.join(offsets, [group, "_b"]).select(
-        group, value, (F.col("_off") + F.col("_below") + 1).cast("bigint").alias(name)
-    )
-    return df.join(ranked, [group, value]).join(sizes, group)
+    totals = running_totals(counts, [group, value], "_c", "_before", partitions)
+    groups = totals.groupBy(group).agg(F.min("_before").alias("_start"), F.sum("_c").alias("_n"))
+    ranked = totals.join(groups, group).select(group, value, (F.col("_before") - F.col("_start") + 1).alias(name), "_n")
+    return df.join(ranked, [group, value])

@@ -28,20 +28,28 @@ from candlewick.operators import models as model_ops
 from candlewick.operators import performance as perf_ops
 from candlewick.operators import quality as quality_ops
 from candlewick.operators import recursive as recursive_ops
+from candlewick.operators import refined as refined_ops
 from candlewick.operators import resample as resample_ops
 from candlewick.operators import signals as signal_ops
 from candlewick.operators import universe as universe_ops
 from candlewick.operators.indicators import add_indicators
 from candlewick.plans import ingest as ingest_plans
 from candlewick.plans import silver as silver_plans
+from candlewick.schema import SILVER_SCHEMA
 from candlewick.sources import bronze as bronze_src
 from candlewick.sources.lake import load
+from candlewick.sources.sinks import write_silver
+from candlewick.sources.workdir import fresh_dir
+
+
+#: Stands for the latest day of a table without rows: nothing is stored on it.
+NO_DAY = dt.date(1900, 1, 1)
 
 
 def latest_bronze_day(bronze: DataFrame) -> dt.date:
-    """Latest calendar day of a bronze table's bar timestamps."""
+    """Latest calendar day of a bronze table's bar timestamps; an empty table gives a day before any market."""
     latest = bronze.agg(F.max("bar_date")).first()[0]
-    return latest.date()
+    return latest.date() if latest is not None else NO_DAY
 
 
 # ---------------------------------------------------------------- bronze and silver
@@ -480,7 +488,6 @@ def _stream_source(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the feed into a latest-bar table (fresh state folder) and return the final table."""
-    from candlewick.sources.workdir import fresh_dir
     from candlewick.streaming.feed_stream import LatestBarsJob
 
     job = LatestBarsJob(spark, fresh_dir(spark, "feed_stream_latest"))
@@ -490,7 +497,6 @@ def feed_stream_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_stream_silver(spark: SparkSession, root: str) -> DataFrame:
     """Stream the feed into latest bars and refined rows (fresh state folder); return the refined table."""
-    from candlewick.sources.workdir import fresh_dir
     from candlewick.streaming.feed_stream import RefinedRowsJob
 
     job = RefinedRowsJob(spark, fresh_dir(spark, "feed_stream_silver"))
@@ -499,7 +505,6 @@ def feed_stream_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream_aggregate(spark: SparkSession, root: str, name: str, build) -> DataFrame:
-    from candlewick.sources.workdir import fresh_dir
     from candlewick.streaming.feed_stream import run_aggregate
 
     state = fresh_dir(spark, name)
@@ -531,7 +536,6 @@ def scheduled_runs(spark: SparkSession, root: str) -> DataFrame:
     shared checkpoint folder.
     """
     from candlewick.plans.schedule import Lake, replay_triggers, seed_lake
-    from candlewick.sources.workdir import fresh_dir
 
     base = fresh_dir(spark, "scheduled_runs")
     lake = Lake(bronze_root=f"{base}/bronze", silver_root=f"{base}/silver")
@@ -551,3 +555,16 @@ def ema_stand_in_gap(spark: SparkSession, root: str) -> DataFrame:
 def provisional_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Per date, how often the same-day delivery of a bar was revised later."""
     return feed_ops.provisional_revisions(load(spark, root, "quote_feed"))
+
+
+def silver_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Write the refined table's current rows as one file per day, in a new folder, and return that table."""
+    target = f"{fresh_dir(spark, 'silver_compaction')}/silver"
+    write_silver(refined_ops.current_rows(load(spark, root, "refined_rows")), target)
+    return spark.read.schema(SILVER_SCHEMA).parquet(target)
+
+
+def refined_day_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stored bronze days that need refining: never refined, or changed since."""
+    current = refined_ops.current_rows(load(spark, root, "refined_rows"))
+    return refined_ops.refined_day_gaps(clean_bars(spark, root), current)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Tables a lake root provides.
 TABLES = (
-    "listing", "index_bars", "quote_feed", "bronze_bars",
+    "listing", "index_bars", "quote_feed", "bronze_bars", "refined_rows",
     "object_keys", "run_requests", "quote_panel",
 )
 

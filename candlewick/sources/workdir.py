@@ -2,21 +2,26 @@
 
 Stateful jobs (streams, staged rewrites) keep their tables and checkpoints
 under the cluster's shared checkpoint folder, read from the session
-(``spark.checkpoint.dir`` or the context's checkpoint directory).  Nothing
-here falls back to a machine-local folder.
+(``spark.checkpoint.dir`` or the context's checkpoint directory).  Only a
+session that runs on a single machine may do without: it gets a new temporary
+folder.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when none is configured."""
+    """The session's shared checkpoint folder; raises when a cluster session has none configured."""
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", sc.master):
+        root = tempfile.mkdtemp(prefix="candlewick-")
     if not root:
         raise RuntimeError("no shared checkpoint folder: set spark.checkpoint.dir on the session")
     if not sc.getCheckpointDir():

@@ -10,7 +10,6 @@ from candlewick.operators.sizing import (
     estimated_bytes,
     ranks_within_groups,
     sized_broadcast,
-    top_k_per_group,
     with_positions,
 )
 
@@ -29,7 +28,7 @@ def _data(spark, seed=5):
 
 def test_ranks_match_brute_force_when_groups_are_split(spark):
     df, rows = _data(spark)
-    got = {(r.grp, r.sym): (r.rank, r._n) for r in ranks_within_groups(df, "grp", "v", task_rows=100).collect()}
+    got = {(r.grp, r.sym): (r.rank, r._n) for r in ranks_within_groups(df, "grp", "v", partitions=7).collect()}
     assert len(got) == len(rows)
     by_group = {}
     for g, s, v in rows:
@@ -45,15 +44,13 @@ def test_positions_are_a_dense_global_order(spark):
     assert [p for _, p in got] == list(range(1, 5001))
 
 
-def test_top_k_with_salting(spark):
-    df, rows = _data(spark)
-    got = top_k_per_group(df, ["grp"], [F.desc("v"), F.asc("sym")], 3, salt_buckets=8, salt_on="sym").collect()
-    expected = {}
-    for g, s, v in rows:
-        expected.setdefault(g, []).append((-v, s))
-    for g in expected:
-        want = [s for _, s in sorted(expected[g])[:3]]
-        assert [r.sym for r in sorted((r for r in got if r.grp == g), key=lambda r: r["rank"])] == want
+def test_positions_do_not_rely_on_reused_exchanges(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = [r.position for r in with_positions(spark.range(0, 400_000), ["id"], partitions=9).collect()]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert sorted(got) == list(range(1, 400_001))
 
 
 def test_broadcast_only_when_estimate_is_small(spark, lake):
