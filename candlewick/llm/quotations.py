@@ -66,19 +66,21 @@ def parse_message(text: str) -> tuple[str, list[tuple[str, float]], list[str]]:
 
 
 def _follow(parents: DataFrame) -> DataFrame:
-    """``(message_id, root, depth)`` by doubling the step with which each message looks back."""
+    """``(message_id, root, depth)`` by doubling the step with which each message looks back.
+
+    A message whose first ancestor is known takes no part in later steps.
+    """
+    answers = F.col("parent_id").isNotNull()
     ways = stored(parents.select(
-        "message_id", F.coalesce("parent_id", "message_id").alias("root"), F.col("parent_id").isNotNull().cast("long").alias("depth")
+        "message_id", F.coalesce("parent_id", "message_id").alias("root"), answers.cast("long").alias("depth"), answers.alias("open")
     ), "quotations")
-    while True:
+    while not ways.filter("open").isEmpty():
         further = ways.select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        moved = ways.join(further, "root").select(
-            "message_id", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("moved")
+        moved = ways.filter("open").join(further, "root").select(
+            "message_id", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("open")
         )
-        moved = stored(moved, "quotations")
-        ways = moved.drop("moved")
-        if moved.filter("moved").isEmpty():
-            return ways
+        ways = stored(moved.union(ways.filter("not open")), "quotations")
+    return ways.drop("open")
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
