@@ -5,12 +5,13 @@ that segment's value.  A search looks up all values within a radius of the
 query's segments.  Once every segment was searched to radius ``r``, any code not
 yet seen differs by more than ``r`` bits in each segment, so it is at least
 ``segments * (r + 1)`` bits away.  The radius grows for those queries whose k-th
-best verified distance isn't below that bound yet; the others are done.
+best verified distance isn't below that bound yet; the others are done.  Codes
+farther away than a query's k-th best so far are left out at once.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,10 +19,8 @@ from pyspark.sql import functions as F
 from candlewick.llm.tables import stored
 
 BITS = 64
-SEGMENT_BITS = 8
+SEGMENT_BITS = 16
 SEGMENTS = BITS // SEGMENT_BITS
-#: Codes of one cell that meet a query in the same task.
-CELL_ROWS = 20_000
 
 
 def sign_codes(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -39,15 +38,15 @@ def sign_codes(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding
     return vectors.select(key, code.alias("code"))
 
 
-def _segments(code: Column) -> Column:
-    return F.array(*(
-        F.shiftrightunsigned(code, SEGMENT_BITS * s).bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1)).cast("int") for s in range(SEGMENTS)
-    ))
+def _segments(code: Column) -> list[Column]:
+    return [F.shiftrightunsigned(code, SEGMENT_BITS * s).bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1)).cast("int") for s in range(SEGMENTS)]
 
 
-def _flips(radius: int) -> list[int]:
-    """Masks that change exactly ``radius`` bits of a segment."""
-    return [sum(1 << b for b in bits) for bits in combinations(range(SEGMENT_BITS), radius)]
+def _first_met(difference: Column, radius: int) -> Column:
+    """The first segment that differs in ``radius`` bits, if none differs in fewer; else null."""
+    apart = [F.bit_count(s) for s in _segments(difference)]
+    first = reduce(lambda found, s: found.when(apart[s] == radius, s), range(1, SEGMENTS), F.when(apart[0] == radius, 0))
+    return F.when(F.least(*apart) == radius, first)
 
 
 def top_k(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -66,33 +65,33 @@ def top_k(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         F.slice(F.array_sort(F.collect_list("vec_id")), 1, k + 1).alias("ids")
     )
     copies = stored(copies, "binary-search")
-    table = stored(copies.select("code", F.posexplode(_segments(F.col("code"))).alias("segment", "value")), "binary-search")
-    asked = stored(queries.select(F.col("vec_id").alias("query"), F.col("code").alias("query_code")), "binary-search")
-    waiting, best, done = asked, None, []
+    table = stored(copies.select("code", F.posexplode(F.array(*_segments(F.col("code")))).alias("segment", "value")), "binary-search")
+    waiting = stored(queries.select(F.col("vec_id").alias("query"), F.col("code").alias("query_code"), F.lit(BITS).alias("bound")), "binary-search")
+    best, done = None, []
     order = Window.partitionBy("query").orderBy("distance", "neighbour")
+    difference = F.col("query_code").bitwiseXOR(F.col("code"))
     for radius in range(SEGMENT_BITS + 1):
-        flips = spark.createDataFrame([(m,) for m in _flips(radius)], "flip int")
-        probes = waiting.select("query", "query_code", F.posexplode(_segments(F.col("query_code"))).alias("segment", "own"))
-        probes = probes.crossJoin(F.broadcast(flips)).select(  # at most 70 masks
-            "query", "query_code", "segment", F.col("own").bitwiseXOR(F.col("flip")).alias("value")
+        flips = spark.range(1 << SEGMENT_BITS).select(F.col("id").cast("int").alias("flip")).filter(F.bit_count("flip") == radius)
+        probes = waiting.select("*", F.posexplode(F.array(*_segments(F.col("query_code")))).alias("segment", "own"))
+        probes = probes.crossJoin(F.broadcast(flips)).select(  # at most 12,870 masks
+            "query", "query_code", "bound", "segment", F.col("own").bitwiseXOR(F.col("flip")).alias("value")
         )
         # A code is verified where its first segment comes within the radius, so no earlier step has seen it.
-        apart = F.transform(_segments(F.col("query_code").bitwiseXOR(F.col("code"))), lambda s: F.bit_count(s))
-        first = F.array_position(F.transform(apart, lambda n: n == F.array_min(apart)), F.lit(True)) - 1
         met = probes.join(table, ["segment", "value"]).filter(
-            (F.array_min(apart) == radius) & (first == F.col("segment"))
-        ).select("query", "code", F.bit_count(F.col("query_code").bitwiseXOR(F.col("code"))).alias("distance"))
+            (F.bit_count(difference) <= F.col("bound")) & (_first_met(difference, radius) == F.col("segment"))
+        ).select("query", "code", F.bit_count(difference).alias("distance"))
         near = met.join(copies, "code").select("query", "distance", F.explode("ids").alias("neighbour")).filter("query != neighbour")
         if best is not None:
             near = near.union(best.join(waiting.select("query"), "query", "left_semi").select("query", "distance", "neighbour"))
         best = stored(near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k), "binary-search")
-        reach = best.groupBy("query").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("kth"))
+        reach = best.groupBy("query").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("kth")).filter(F.col("n") == k)
         # Ties at the bound would still matter: an unseen code there could have a smaller id.
-        covered = reach.filter((F.col("n") == k) & (F.col("kth") < SEGMENTS * (radius + 1))).select("query")
-        if radius == SEGMENT_BITS:
-            covered = reach.select("query")
-        done.append(best.join(covered, "query", "left_semi"))
-        waiting = stored(waiting.join(covered, "query", "left_anti"), "binary-search")
+        covered = F.col("kth") < SEGMENTS * (radius + 1) if radius < SEGMENT_BITS else F.lit(True)
+        reached = stored(waiting.join(reach, "query", "left").select(
+            "query", "query_code", F.coalesce("kth", F.lit(BITS)).alias("bound"), F.coalesce(covered, F.lit(False)).alias("covered")
+        ), "binary-search")
+        done.append(best.join(reached.filter("covered"), "query", "left_semi"))
+        waiting = reached.filter("not covered").drop("covered")
         if waiting.isEmpty():
             break
     found = done[0]
