@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,6 +43,9 @@ LOOKBACK_ROWS = 199
 #: Months of stored bars read around the earliest changed date before checking for a short halo.
 HALO_MONTHS = 13
 
+#: Tasks that write the bars of one month.
+MONTH_TASKS = 4
+
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of feed rows from a folder of Parquet files, or from one file.
@@ -165,7 +168,7 @@ class LatestBarsJob:
         else:
             merged = incoming
         (
-            merged.repartition("month").write.option("partitionOverwriteMode", "dynamic")
+            merged.repartition("month", F.pmod(F.xxhash64("symbol"), F.lit(MONTH_TASKS))).write.option("partitionOverwriteMode", "dynamic")
             .mode("overwrite").partitionBy("month").parquet(self.bars_path)
         )
         self._update_symbol_index(incoming)
@@ -209,11 +212,13 @@ class RefinedRowsJob(LatestBarsJob):
 
     After each upsert, the symbols whose bars changed are recomputed from
     their earliest changed date on.  Every indicator looks back at most
-    :data:`LOOKBACK_ROWS` rows, so each symbol needs only that many rows of
-    history before its earliest change: the job reads a window of recent
+    :data:`LOOKBACK_ROWS` rows, so rows further behind a symbol's last change
+    keep their values, and each symbol needs only that many rows of history
+    before its earliest change: the job reads a window of recent
     months (partition-pruned) and falls back to older months only for
     symbols whose history there is too short.  The refined rows of the
-    affected days are then replaced with dynamic partition overwrite.
+    affected days are then replaced with dynamic partition overwrite; a day
+    that lost all its rows is left with an empty file.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
@@ -250,36 +255,44 @@ class RefinedRowsJob(LatestBarsJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.upsert(batch)
-        starts = changed.groupBy("symbol").agg(F.min("date").alias("start")).checkpoint(eager=True)
-        if starts.isEmpty():
+        spans = changed.groupBy("symbol").agg(F.min("date").alias("start"), F.max("date").alias("last")).checkpoint(eager=True)
+        if spans.isEmpty():
             return
-        history = self._history(starts)
-        refined = add_indicators(history.drop("start"))
-        fresh = refined.join(starts, "symbol").filter(F.col("date") >= F.col("start")).drop("start")
+        history = self._history(spans.select("symbol", "start"))
+        behind = F.count_if(F.col("date") > F.col("last")).over(Window.partitionBy("symbol").orderBy("date"))
+        refined = add_indicators(history.drop("start")).join(spans, "symbol").withColumn("behind", behind)
+        fresh = refined.filter((F.col("date") >= F.col("start")) & (F.col("behind") <= LOOKBACK_ROWS))
         fresh = fresh.select("*", *date_parts("date")).select(*SILVER_COLUMNS).checkpoint(eager=True)
-        days = fresh.select("date").distinct()
+        out = fresh
         if exists(self.spark, self.silver_path):
             silver = self.spark.read.parquet(self.silver_path)
-            first = starts.agg(F.min("start")).first()[0]
-            stale = silver.filter(F.make_date("year", "month", "day") >= F.lit(first)).join(starts, "symbol")
-            stale = stale.filter(F.make_date("year", "month", "day") >= F.col("start"))
-            days = days.unionByName(stale.select(F.make_date("year", "month", "day").alias("date"))).distinct()
-            day_list = days.checkpoint(eager=True)
+            day = F.make_date("year", "month", "day")
+            ends = fresh.groupBy("symbol").agg(F.max("date").alias("end"))
+            # Stored rows of a symbol from its first change to the last row computed anew give way.
+            spans = spans.join(ends, "symbol", "left").select("symbol", "start", F.greatest("last", "end").alias("end"))
+            spans = spans.checkpoint(eager=True)
+            first = spans.agg(F.min("start")).first()[0]
+            stale = silver.filter(day >= F.lit(first)).join(spans, "symbol").filter(day.between(F.col("start"), F.col("end")))
+            days = fresh.select("date").union(stale.select(day)).distinct().checkpoint(eager=True)
             keep = (
-                silver.join(sized_broadcast(day_list.select(F.col("date").alias("_d"))),
-                            F.make_date("year", "month", "day") == F.col("_d"), "left_semi")
-                .join(starts, "symbol", "left")
-                .filter(F.col("start").isNull() | (F.col("date") < F.col("start")))
+                silver.join(sized_broadcast(days.select(F.col("date").alias("_d"))), day == F.col("_d"), "left_semi")
+                .join(spans, "symbol", "left")
+                .filter(F.col("start").isNull() | ~F.col("date").between(F.col("start"), F.col("end")))
                 .select(*SILVER_COLUMNS)
             )
             out = keep.unionByName(fresh).checkpoint(eager=True)
-        else:
-            out = fresh
+            for (emptied,) in days.join(out.select("date").distinct(), "date", "left_anti").collect():  # dates of the calendar
+                self._empty_day(emptied, out)
         (
             out.repartition("year", "month", "day").write.option("partitionOverwriteMode", "dynamic")
             .mode("overwrite").partitionBy("year", "month", "day").parquet(self.silver_path)
         )
 
+    def _empty_day(self, day: dt.date, rows: DataFrame) -> None:
+        """Replace one day's partition by an empty file, which overwriting by rows cannot do."""
+        folder = f"{self.silver_path}/year={day.year}/month={day.month}/day={day.day}"
+        rows.drop("year", "month", "day").limit(0).write.mode("overwrite").parquet(folder)
+
     def refined(self) -> DataFrame:
         """The refined table, with ``date`` first as in the batch refined rows."""
         return self.spark.read.parquet(self.silver_path).select(*SILVER_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.feed import feed_latest_bars
 from candlewick.operators.indicators import add_indicators
+from candlewick.schema import QUOTE_FEED_SCHEMA
 from candlewick.streaming.feed_stream import LatestBarsJob, RefinedRowsJob, feed_stream
 
 
@@ -128,3 +130,37 @@ def test_refined_rows_restart_ends_with_the_same_table(spark, feed_files, scratc
     uninterrupted = RefinedRowsJob(spark, _state(scratch))
     uninterrupted.start(_stream(spark, folder, 6)).awaitTermination()
     assert _same(RefinedRowsJob(spark, state).refined(), uninterrupted.refined())
+
+
+def test_late_revisions_empty_days_and_leave_distant_ones(spark, scratch):
+    # made-up deliveries: AAA trades on 260 days, BBB on one more day that is withdrawn later
+    first = dt.date(2023, 1, 1)
+
+    def delivery(number, bars):
+        rows = []
+        for ticker, offset, close in bars:
+            row = dict.fromkeys(QUOTE_FEED_SCHEMA.names, close)
+            row |= {
+                "fetch_id": number, "fetched_at": dt.datetime(2024, 1, number), "mode": "daily", "batch_no": 1,
+                "ticker": f"{ticker}.NS", "bar_date": f"{first + dt.timedelta(offset)}T00:00:00+05:30", "volume": 10.0,
+            }
+            rows.append(tuple(row[c] for c in QUOTE_FEED_SCHEMA.names))
+        return spark.createDataFrame(rows, QUOTE_FEED_SCHEMA)
+
+    def files(offset):
+        day = first + dt.timedelta(offset)
+        return sorted(os.listdir(f"{job.silver_path}/year={day.year}/month={day.month}/day={day.day}"))
+
+    old = delivery(1, [("AAA", i, 100.0 + i % 7) for i in range(260)] + [("BBB", 300, 5.0)])
+    new = delivery(2, [("AAA", 20, 150.0), ("BBB", 300, None)])
+    job = RefinedRowsJob(spark, _state(scratch))
+    job.process(old, 0)
+    near, distant = files(219), files(220)
+    job.process(new, 1)
+    assert files(219) != near and files(220) == distant
+    latest = feed_latest_bars(old.union(new)).filter("close is not null").drop("fetched_at")
+    expected = {(r.symbol, r.date): r for r in add_indicators(latest).collect()}
+    got = {(r.symbol, r.date): r for r in job.refined().collect()}
+    assert got.keys() == expected.keys() and len(got) == 260
+    for key, row in expected.items():
+        assert got[key].sma_200 == pytest.approx(row.sma_200) and got[key].rsi_14 == pytest.approx(row.rsi_14)
