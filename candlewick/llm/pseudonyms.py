@@ -13,9 +13,10 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
-from hashlib import blake2b
+from hashlib import blake2b, shake_256
 from math import isqrt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from candlewick.llm.tables import whole_text
 
 ROUNDS = 8
+#: Values of more characters are permuted half by half, as numbers of that length take long to divide.
+LONG = 1024
 DIGITS, LETTERS, HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "0123456789abcdef"
 #: Dates are permuted among the days from 1900 to 2099.
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
@@ -59,6 +62,8 @@ def permute(value: int, size: int, key: bytes, kind: str) -> int:
 
 def permute_places(places: Sequence[int], sizes: Sequence[int], key: bytes, kind: str) -> list[int]:
     """Permute a value given by its place in each of several ranges, as one number."""
+    if len(places) > LONG:
+        return _permute_halves(places, sizes, key, kind)
     value, size = 0, 1
     for p, s in zip(places, sizes):
         value, size = value * s + p, size * s
@@ -69,6 +74,19 @@ def permute_places(places: Sequence[int], sizes: Sequence[int], key: bytes, kind
     return moved[::-1]
 
 
+def _permute_halves(places: Sequence[int], sizes: Sequence[int], key: bytes, kind: str) -> list[int]:
+    """Permute many places in linear time: in turn, each half moves every place of the other."""
+    cut = len(places) // 2
+    halves = [np.array(places[:cut], np.uint64), np.array(places[cut:], np.uint64)]
+    limits = [np.array(sizes[:cut], np.uint64), np.array(sizes[cut:], np.uint64)]
+    for i in range(ROUNDS):
+        known, moved = (1, 0) if i % 2 == 0 else (0, 1)
+        seed = blake2b(f"{kind}|{len(places)}|{i}|".encode() + halves[known].tobytes(), key=key).digest()
+        steps = np.frombuffer(shake_256(seed).digest(8 * len(halves[moved])), "<u8") % limits[moved]
+        halves[moved] = (halves[moved] + steps) % limits[moved]
+    return np.concatenate(halves).tolist()
+
+
 def _characters(text: str, key: bytes, kind: str, alphabets: Sequence[str] | None = None) -> str:
     """Permute letters among letters and digits among digits; other characters and the case of letters stay."""
     at = [i for i, c in enumerate(text) if c.isascii() and c.isalnum()]
@@ -167,12 +185,25 @@ def _email(text: str, key: bytes) -> str:
     return _characters(host, key, "email") + dot + top
 
 
-def _secret(text: str, key: bytes) -> str:
-    found = re.search(r"[^\s\"'=:]+(?=[\"']?$)", text)
-    value = found[0]
-    hexadecimal = set(value) <= set(HEX)
-    new = _characters(value, key, "secret", [HEX] * len(value) if hexadecimal else None)
-    return text[:found.start()] + new + text[found.end():]
+#: A secret after its name; exactly one group holds the value.  In quotes it goes on to the closing quote, otherwise
+#: to white space or a quote that closes something around it.
+_SECRET = (
+    r"(?i:password|passwd|pwd|secret|token|api_?key)[ \t]{0,3}[=:][ \t]{0,3}(?:"
+    r"\"((?:[^\"\\]|\\.){6,}+)\"|'((?:[^'\\]|\\.){6,}+)'(?!\w)|[\"']([^\s\"']{6,}+)(?!\S)"
+    r"|((?:[^\s\"']|(?<=[^\s=:])[\"'](?=\w)){6,}+))"
+)
+_SECRET_VALUE = re.compile(_SECRET)
+
+
+def _secret(text: str, key: bytes) -> str | None:
+    found = _SECRET_VALUE.fullmatch(text)
+    start, end = found.span(found.lastindex)
+    value = found[found.lastindex]
+    plain = [c for c in value if c.isascii() and c.isalnum()]
+    if not plain:
+        return None
+    new = _characters(value, key, "secret", [HEX] * len(plain) if set(plain) <= set(HEX) else None)
+    return text[:start] + new + text[end:]
 
 
 def _access_key(text: str, key: bytes) -> str:
@@ -183,10 +214,7 @@ def _access_key(text: str, key: bytes) -> str:
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "email": (r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9])", _email),
     "access_key": (r"(?<![A-Za-z0-9])A[KS]IA[0-9A-Z]{16}(?![A-Za-z0-9])", _access_key),
-    "secret": (
-        r"(?i:password|passwd|pwd|secret|token|api_?key)[ \t]{0,3}[=:][ \t]{0,3}(?:\"[^\s\"]{6,200}\"|'[^\s']{6,200}'|[A-Za-z0-9_-]{6,200})",
-        _secret,
-    ),
+    "secret": (_SECRET, _secret),
     "account": (r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _account),
     "address": (r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)", _address),
     "date": (r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}|\d\d-\d\d-\d{4})(?![\d/-])", _date),

@@ -214,6 +214,24 @@ def test_permutation_and_pseudonyms(spark, documents):
     assert [r.text for r in rows if r.doc_id == 0] == [None] and all(r.found == [] for r in rows)
 
 
+def test_secrets_are_replaced_whole():
+    key, rng = b"key for tests", random.Random(5)
+    # made-up secrets: padded base64, dotted parts, base64 signs, a passphrase, an escaped quote, and very long ones
+    secrets = ["YWJjZGVm==", "eyJhbGci.eyJzdWIi.c2lnbmF0", "ab/cd+ef/gh", "".join(rng.choices("abcXYZ019._/+-", k=1000)), "q7" * 20_000]
+    layouts = [(s, t) for s in secrets for t in ('token = "{}" end', "token: '{}' end", "token={} end", '<a href="?token={}">end</a>')]
+    layouts += [("correct horse 7 battery", 'password="{}" end'), ('abcdef\\"ghijkl', 'password="{}" end'), ("unclosed.value", 'pwd="{} end')]
+    for secret, layout in layouts:
+        before, after = layout.split("{}")
+        new, kinds = pseudonymise(layout.format(secret), key)
+        value = new[len(before):-len(after)]
+        assert kinds == ["secret"] and new == before + value + after
+        runs = "".join(c if c.isalnum() else " " for c in secret).split()
+        assert len(value) == len(secret) and value[-12:] != secret[-12:] and not {r for r in runs if len(r) > 4} & set(value.split())
+        assert [c for c in value if not c.isalnum()] == [c for c in secret if not c.isalnum()]
+    assert len({pseudonymise(f"token={s}", key)[0] for s in ("a" * 2000, "a" * 1999 + "b", "b" + "a" * 1999)}) == 3
+    assert pseudonymise("secret: ------", key) == ("secret: ------", [])
+
+
 def test_main_text(spark):
     model = fit_main_text_model(800)
     held = sample_pages(150, seed=77)
