@@ -2,8 +2,8 @@
 
 Replies in mailing lists and forums repeat what they answer behind ``>`` marks,
 often with older quotes nested inside.  The quoted passages are normalised and
-hashed, and a join finds the message that first said the same.  Following these
-links back gives each message its conversation and its place in it; what remains
+hashed, and each is matched to the latest earlier message that said the same.
+Following these links back gives each message its conversation and its place in it; what remains
 of the text is what its author wrote.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.tables import stored, whole_text
@@ -65,6 +65,41 @@ def parse_message(text: str) -> tuple[str, list[tuple[str, float]], list[str]]:
     return said, quotes, list(dict.fromkeys(keys))
 
 
+def latest_sayings(said: DataFrame, quoted: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``quoted`` with ``parent_id``, the latest earlier message of ``said`` with its key, and ``said_by``, how many there are.
+
+    ``said`` holds ``(message_id, key)``, ``quoted`` also ``weight``; quotations
+    that nobody said before are left out.  All rows are laid out in one order of
+    key and message, so a phrase that everybody uses fills as many partitions as
+    it needs; what was said under a partition's last key is carried to the next.
+    """
+    rows = said.select("key", "message_id", F.lit(0.0).alias("weight"), F.lit(True).alias("says")).union(
+        quoted.select("key", "message_id", "weight", F.lit(False))
+    )
+    order = ["key", "message_id", "says"]  # a message's quotations come before what it says itself
+    ranged = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
+    ranged = stored(ranged.withColumn("_pid", F.spark_partition_id()), "quotations")
+    saying = F.when(F.col("says"), F.col("message_id"))
+    totals = ranged.groupBy("_pid", "key").agg(F.max(saying).alias("last"), F.count(saying).alias("n"))
+    ends = totals.groupBy("_pid").agg(F.max(F.struct("key", "last", "n")).alias("end")).select("_pid", "end.*")
+    so_far = Window.partitionBy("key").orderBy("_pid")
+    ends = ends.select("_pid", F.struct("key", F.max("last").over(so_far).alias("last"), F.sum("n").over(so_far).alias("n")).alias("end"))
+    carried = ends.select("_pid", F.lag("end").over(Window.orderBy("_pid")).alias("_end"))  # one row for each partition
+    inside = Window.partitionBy("_pid", "key").orderBy("message_id", "says").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    goes_on = F.col("_end.key") == F.col("key")
+    return (
+        ranged.withColumns({"_last": F.max(saying).over(inside), "_n": F.count(saying).over(inside)})
+        .filter("not says")
+        .join(F.broadcast(carried), "_pid")
+        .select(
+            "message_id", "key", "weight",
+            F.coalesce("_last", F.when(goes_on, F.col("_end.last"))).alias("parent_id"),
+            (F.col("_n") + F.when(goes_on, F.col("_end.n")).otherwise(0)).alias("said_by"),
+        )
+        .filter("parent_id is not null")
+    )
+
+
 def _follow(parents: DataFrame) -> DataFrame:
     """``(message_id, root, depth)`` by doubling the step with which each message looks back.
 
@@ -92,7 +127,7 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     what it answers.  ``text`` has no quotations, ``chat`` adds the role.
 
     The parent is the earlier message that matches most of what is quoted; where
-    several messages said the same, the first of them stands for all.  A passage
+    several messages said the same, the latest before the quotation counts.  A passage
     nobody is known to have said links nothing.  Null texts count as empty; of
     rows that share a ``message_id`` one is kept.
     """
@@ -109,14 +144,9 @@ def build_conversations(messages: DataFrame) -> DataFrame:
 
     once = messages.select("message_id", "role", whole_text().alias("text")).dropDuplicates(["message_id"])
     parsed = stored(once.select("message_id", "role", parse("text").alias("p")).select("message_id", "role", "p.*"), "quotations")
-    # One row for each key, whoever repeats it: a phrase that everybody uses meets each quotation once.
-    first = parsed.select("message_id", F.explode("keys").alias("key")).groupBy("key").agg(
-        F.min("message_id").alias("parent_id"), F.count(F.lit(1)).alias("said_by")
-    )
+    said = parsed.select("message_id", F.explode("keys").alias("key"))
     quoted = parsed.select("message_id", F.explode("quotes").alias("q")).select("message_id", "q.key", "q.weight")
-    votes = quoted.join(first, "key").filter("parent_id < message_id").groupBy("message_id", "parent_id").agg(
-        F.sum(F.col("weight") / F.col("said_by")).alias("weight")
-    )
+    votes = latest_sayings(said, quoted).groupBy("message_id", "parent_id").agg(F.sum(F.col("weight") / F.col("said_by")).alias("weight"))
     chosen = votes.groupBy("message_id").agg(F.max_by("parent_id", F.struct("weight", "parent_id")).alias("parent_id"))
     linked = stored(parsed.join(chosen, "message_id", "left").select("message_id", "role", "said", "parent_id"), "quotations")
     return linked.join(_follow(linked), "message_id").select(

@@ -22,7 +22,7 @@ from candlewick.llm.page_samples import sample_pages
 from candlewick.llm.page_tree import parse_page
 from candlewick.llm.pseudonyms import permute, pseudonymise, pseudonymise_documents
 from candlewick.llm.quality import fit_quality_model, score_quality
-from candlewick.llm.quotations import build_conversations
+from candlewick.llm.quotations import build_conversations, latest_sayings
 from candlewick.llm.sentencepiece_codec import decode_ids, encode_texts, read_model
 from candlewick.llm.simhash_dedup import fingerprint, near_duplicate_groups, near_pairs
 from candlewick.llm.text_fingerprints import compare_edited, near_fingerprints
@@ -269,3 +269,24 @@ def test_conversations_follow_their_quotations(spark):
         1: (1, 0, None), 2: (1, 1, 1), 3: (1, 1, 1), 4: (1, 2, 2), 5: (5, 0, None), 6: (6, 0, None),
     }
     assert got[2].text == "Under the mat." and got[4].chat == "<|user|>\nThanks!"
+
+
+def test_equal_openings_stay_apart(spark):
+    # made-up mail: three conversations that open, and partly go on, with the same words
+    rows = []
+    for start, answer in ((10, "Yes."), (20, "Yes."), (30, "No.")):
+        rows += [(start, "user", "Any news?"), (start + 1, "assistant", f"> Any news?\n{answer}"), (start + 2, "user", f"> {answer}\n>> Any news?\nThanks!")]
+    got = build_conversations(spark.createDataFrame(rows, "message_id long, role string, text string").repartition(3)).collect()
+    assert {r.message_id: (r.conversation_id, r.depth) for r in got} == {s + i: (s, i) for s in (10, 20, 30) for i in range(3)}
+
+
+def test_latest_sayings_across_partitions(spark):
+    rng = random.Random(4)
+    said = {(rng.randrange(400), k) for k in "aaaaaaaabc" for _ in range(40)}
+    quoted = {(rng.randrange(400), k) for k in "aaaaaaaabcd" for _ in range(40)}
+    got = latest_sayings(
+        spark.createDataFrame(sorted(said), "message_id long, key string"),
+        spark.createDataFrame([(m, k, 1.0) for m, k in sorted(quoted)], "message_id long, key string, weight double"), partitions=9,
+    ).collect()
+    earlier = {(m, k): [i for i, other in said if other == k and i < m] for m, k in quoted}
+    assert sorted((r.message_id, r.key, r.parent_id, r.said_by) for r in got) == sorted((m, k, max(e), len(e)) for (m, k), e in earlier.items() if e)
