@@ -15,7 +15,7 @@ import xxhash
 
 from candlewick.llm.binary_search import top_k
 from candlewick.llm.components import connected_components
-from candlewick.llm.language_model import score_texts, train_language_model
+from candlewick.llm.language_model import Shape, _Learner, score_texts, train_language_model
 from candlewick.llm.main_text import _labels, chosen_text, extract_main_text, extract_texts, fit_main_text_model
 from candlewick.llm.mixing import mix_sources, source_targets
 from candlewick.llm.page_samples import sample_pages
@@ -198,6 +198,28 @@ def test_language_model_scores(documents, odd_texts, nothing):
     assert len(unseen) == len(odd_texts) and all(r.n_known == 0 and math.isfinite(r.score) for r in unseen)
 
 
+def test_every_word_trains_the_language_model(spark, monkeypatch):
+    # made-up texts: many short ones and a long one
+    rng = random.Random(6)
+    texts = [words(rng, n) for n in (*[3] * 40, 1, 0, 700, 256)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENT)
+    start = train_language_model(docs, Shape(passes=0))[0]
+    learner, steps = _Learner(start, 1), []
+    monkeypatch.setattr(learner, "step", lambda row, at: steps.append(row[at].tolist()))
+    left, before, units = np.empty(0, np.int64), np.full(start.shape.context, -1), []
+    for text in texts:
+        units.append(np.array([len(w) for w in text.split()] + [0], np.int64))
+        left = learner.learn(np.concatenate([left, before, units[-1]]))
+    if len(left):
+        learner.learn(left, end=True)
+    assert sum(steps, []) == np.concatenate(units).tolist() and {len(x) for x in steps[:-1]} == {start.shape.batch}
+    short = docs.filter("doc_id < 40")
+    for i in (0, 7, 39):  # even one short text moves the parameters
+        one = short.filter(f"doc_id = {i}")
+        still = train_language_model(one, Shape(passes=0))[0].parameters
+        assert np.abs(train_language_model(one)[0].parameters - still).max() > 0.01
+
+
 def test_permutation_and_pseudonyms(spark, documents):
     key = b"key for tests"
     for size in (1, 2, 10, 97, 1000):
