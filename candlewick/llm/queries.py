@@ -11,12 +11,15 @@ from candlewick.llm.binary_search import sign_codes, top_k
 from candlewick.llm.language_model import score_texts, train_language_model
 from candlewick.llm.main_text import extract_main_text, fit_main_text_model
 from candlewick.llm.mixing import mix_sources
+from candlewick.llm.phrase_search import find_passages
 from candlewick.llm.pseudonyms import pseudonymise_documents
 from candlewick.llm.quality import fit_quality_model, score_quality
 from candlewick.llm.sentencepiece_codec import decode_ids, encode_texts, read_model
 from candlewick.llm.simhash_dedup import near_duplicate_groups
+from candlewick.llm.source_divergence import source_divergence
 from candlewick.llm.tables import read_documents, stored, whole_text
 from candlewick.llm.text_fingerprints import compare_edited, near_fingerprints
+from candlewick.llm.token_alignment import align_texts, pair_counts, piece_bytes, read_byte_tokenizer, with_link_counts
 from candlewick.sources.lake import load
 
 
@@ -106,3 +109,30 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     texts = extract_main_text(load(spark, root, "pages"), fit_main_text_model())
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_alignments(spark: SparkSession, root: str) -> DataFrame:
+    """Align the tokens of two tokenizers over every document; count how usual its links are in all documents."""
+    pieces = read_model()
+    aligned = align_texts(read_documents(spark, root).select("doc_id", "text"), read_byte_tokenizer(), pieces)
+    digest = F.when(F.col("n_links") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "token-alignment")
+    found = with_link_counts(aligned, pair_counts(aligned, len(piece_bytes(pieces))))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Count each document's words that lie in ten-word passages of benchmark items, and name the items by digest."""
+    docs = read_documents(spark, root).select("doc_id", "text")
+    found = find_passages(docs, load(spark, root, "benchmark"), words=10)
+    stretches = F.zip_with("hit_to", "hit_from", lambda end, start: end - start)
+    n_hit = F.aggregate(stretches, F.lit(0).cast("long"), lambda total, n: total + n)
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and each source's ten most typical words."""
+    return source_divergence(read_documents(spark, root), min_docs=10, top=10)
