@@ -143,18 +143,17 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10, digest
     digest = F.shiftrightunsigned(F.xxhash64("term"), 64 - digest_bits) if digest_bits < 64 else F.xxhash64("term")
     terms = rows.filter("term is not null").withColumn("digest", digest)
 
-    first = terms.groupBy("lang", "source", "digest").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    first = stored(first, "digest-counts")
-    often = first.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= min_docs).select("digest").distinct()
-    strings = terms.join(often, "digest", "left_semi").groupBy("digest").agg(F.min("term").alias("low"), F.max("term").alias("high"))
-    strings = stored(strings, "digest-strings")
-    mixed = strings.filter("low <> high").select("digest")
-    split = terms.join(mixed, "digest", "left_semi").groupBy("lang", "source", "digest", F.col("term").alias("apart"))
-    counts = first.join(mixed, "digest", "left_anti").withColumn("apart", F.lit("")).unionByName(
-        split.agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-
-    kept = counts.groupBy(*_KEY).agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).filter(F.col("docs") >= min_docs).drop("docs")
-    counts = stored(counts.drop("docs").join(kept, _KEY), "kept-counts")
+    # each list of digests is stored, so that Spark knows its size before it picks a join
+    often = terms.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= min_docs)
+    often = terms.join(stored(often.drop("docs"), "frequent-digests"), ["lang", "digest"], "left_semi")
+    strings = stored(often.groupBy("digest").agg(F.min("term").alias("low"), F.max("term").alias("high")), "digest-strings")
+    mixed = stored(strings.filter("low <> high").select("digest", F.lit(True).alias("mixed")), "mixed-digests")
+    apart = F.when(F.col("mixed"), F.col("term")).otherwise("").alias("apart")
+    counts = often.join(mixed, "digest", "left").groupBy("lang", "source", "digest", apart)
+    counts = stored(counts.agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "digest-counts")
+
+    kept = counts.groupBy(*_KEY).agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).filter(F.col("docs") >= min_docs)
+    counts = stored(counts.drop("docs").join(stored(kept.drop("docs"), "kept-terms"), _KEY), "kept-counts")
 
     groups = rows.select("lang", "source").distinct()
     sizes = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
