@@ -42,6 +42,10 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="candlewick", description="Runs of the daily equity-bar lake.")
     sub = p.add_subparsers(dest="command", required=True)
 
+    s = sub.add_parser("import-bronze", help="copy day files of any names and types into a bronze lake of one schema")
+    s.add_argument("--source", required=True)
+    s.add_argument("--bronze", required=True)
+
     s = sub.add_parser("silver-backfill", help="rebuild the refined table from all bronze history")
     s.add_argument("--bronze", required=True)
     s.add_argument("--silver", required=True)
@@ -96,13 +100,16 @@ def _report(obj) -> str:
 def run(argv: list[str], spark: SparkSession | None = None) -> int:
     """Parse ``argv`` and run one command; returns the process exit code."""
     from candlewick.plans import ingest, refresh
+    from candlewick.sources.day_files import import_day_files
     from candlewick.sources.lake import load
 
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"candlewick-{args.command}").getOrCreate()
     as_of = getattr(args, "as_of", None) or exchange_today()
 
-    if args.command == "silver-backfill":
+    if args.command == "import-bronze":
+        print(_report({"rows_stored": import_day_files(spark, args.source, args.bronze).count()}))
+    elif args.command == "silver-backfill":
         print(_report(refresh.run_silver_backfill(spark, args.bronze, args.silver)))
     elif args.command == "silver-daily":
         lookback = None if args.all_history else args.lookback_days
