@@ -63,6 +63,19 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--start", type=_date, required=True)
     s.add_argument("--end", type=_date, required=True)
 
+    s = sub.add_parser("silver-compact", help="merge the refined table's days of several files into one file each")
+    s.add_argument("--silver", required=True)
+
+    s = sub.add_parser("bronze-repair", help="correct stored bronze days from the newest deliveries")
+    s.add_argument("--tables", required=True)
+    s.add_argument("--bronze", required=True)
+
+    s = sub.add_parser("symbol-refetch", help="replace one symbol's refined history from its latest full download")
+    s.add_argument("--tables", required=True)
+    s.add_argument("--bronze", required=True)
+    s.add_argument("--silver", required=True)
+    s.add_argument("--symbol", required=True)
+
     s = sub.add_parser("ingest-daily", help="land one trading day into bronze")
     s.add_argument("--tables", required=True)
     s.add_argument("--bronze", required=True)
@@ -99,7 +112,8 @@ def _report(obj) -> str:
 
 def run(argv: list[str], spark: SparkSession | None = None) -> int:
     """Parse ``argv`` and run one command; returns the process exit code."""
-    from candlewick.plans import ingest, refresh
+    from candlewick.plans import ingest, refresh, repair
+    from candlewick.sources.bronze import scan_bronze
     from candlewick.sources.day_files import import_day_files
     from candlewick.sources.lake import load
 
@@ -116,9 +130,17 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
         print(_report(refresh.run_silver_daily(spark, args.bronze, args.silver, as_of, lookback)))
     elif args.command == "silver-repair":
         print(_report(refresh.run_silver_repair(spark, args.bronze, args.silver, args.start, args.end)))
+    elif args.command == "silver-compact":
+        print(_report({"days_written": repair.run_silver_compaction(spark, args.silver)}))
+    elif args.command == "symbol-refetch":
+        download = repair.one_ticker_download(load(spark, args.tables, "quote_feed"), args.symbol)
+        history = repair.refetched_history(download, scan_bronze(spark, args.bronze), args.symbol)
+        print(_report({"rows_written": repair.run_symbol_refetch(spark, history, args.symbol, args.silver)}))
     else:
         listing, feed = load(spark, args.tables, "listing"), load(spark, args.tables, "quote_feed")
-        if args.command == "ingest-daily":
+        if args.command == "bronze-repair":
+            print(_report(repair.run_bronze_repair(spark, listing, feed, args.bronze)))
+        elif args.command == "ingest-daily":
             index_bars = load(spark, args.tables, "index_bars")
             print(_report(ingest.run_ingest_daily(listing, index_bars, feed, as_of, args.bronze)))
         elif args.command == "backfill-bronze":

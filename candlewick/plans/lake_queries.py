@@ -34,6 +34,7 @@ from candlewick.operators import signals as signal_ops
 from candlewick.operators import universe as universe_ops
 from candlewick.operators.indicators import add_indicators
 from candlewick.plans import ingest as ingest_plans
+from candlewick.plans import repair as repair_plans
 from candlewick.plans import silver as silver_plans
 from candlewick.schema import SILVER_SCHEMA
 from candlewick.sources import bronze as bronze_src
@@ -564,6 +565,23 @@ def silver_compaction(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).parquet(target)
 
 
+def bronze_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Stored bars corrected by the latest deliveries, with the action taken for each."""
+    return repair_plans.repaired_bars(
+        load(spark, root, "bronze_bars"), load(spark, root, "quote_feed"), load(spark, root, "listing")
+    )
+
+
+#: The benchmark fund, which rides along in every download.
+BENCHMARK_SYMBOL = "IDXETF"
+
+
+def symbol_refetch(spark: SparkSession, root: str, symbol: str = BENCHMARK_SYMBOL) -> DataFrame:
+    """One symbol's refined history rebuilt from its latest full download."""
+    download = repair_plans.one_ticker_download(load(spark, root, "quote_feed"), symbol)
+    return repair_plans.refetched_history(download, load(spark, root, "bronze_bars"), symbol)
+
+
 def refined_day_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Stored bronze days that need refining: never refined, or changed since."""
     current = refined_ops.current_rows(load(spark, root, "refined_rows"))
