@@ -20,6 +20,8 @@ from candlewick.llm.text_blocks import LETTERS, byte_words, text_blocks
 
 #: Bytes of text counted at once in a task.
 BLOCK_BYTES = 16_000_000
+#: Up to so many frequent digests (about 24 bytes each in memory) go to every executor; more are joined by a shuffle.
+BROADCAST_DIGESTS = 2_000_000
 #: Probabilities are whole numbers of this many parts.
 SCALE = 1_000_000_000
 _KEY = ["lang", "digest", "apart"]
@@ -145,7 +147,10 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10, digest
 
     # each list of digests is stored, so that Spark knows its size before it picks a join
     often = terms.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= min_docs)
-    often = terms.join(stored(often.drop("docs"), "frequent-digests"), ["lang", "digest"], "left_semi")
+    frequent = stored(often.select("digest").distinct(), "frequent-digests")
+    if frequent.count() <= BROADCAST_DIGESTS:
+        frequent = F.broadcast(frequent)
+    often = terms.join(frequent, "digest", "left_semi")
     strings = stored(often.groupBy("digest").agg(F.min("term").alias("low"), F.max("term").alias("high")), "digest-strings")
     mixed = stored(strings.filter("low <> high").select("digest", F.lit(True).alias("mixed")), "mixed-digests")
     apart = F.when(F.col("mixed"), F.col("term")).otherwise("").alias("apart")

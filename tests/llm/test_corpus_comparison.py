@@ -134,3 +134,10 @@ def test_divergence_equals_sql_even_when_digests_collide(spark, digest_bits):
     got = [tuple(r) for r in source_divergence(docs, digest_bits=digest_bits).collect()]
     assert sorted(got) == sorted(want) and len(got) > 50
     assert source_divergence(docs.limit(0)).collect() == []
+
+
+def test_divergence_is_the_same_when_frequent_digests_are_shuffled(spark, monkeypatch):
+    docs = spark.createDataFrame([(t, "en", "ab"[i % 2]) for i, t in enumerate(sentences(7, 60))], "text string, lang string, source string")
+    sent = sorted(source_divergence(docs).collect())
+    monkeypatch.setattr("candlewick.llm.source_divergence.BROADCAST_DIGESTS", 0)
+    assert sorted(source_divergence(docs).collect()) == sent != []
