@@ -24,12 +24,23 @@ SEGMENTS = BITS // SEGMENT_BITS
 
 
 def sign_codes(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """``(key, code)``: 64 bits, each the sign of one of the first 64 numbers of the vector.
+    """``(key, code)``: 64 bits, each the sign of one number of the vector.
 
-    Null vectors, nulls and NaN inside a vector and missing numbers give 0 bits.
+    A vector of more than 64 numbers is folded first: bit ``i`` is the sign of the
+    sum of the numbers ``i``, ``i + 64``, ``i + 128`` and so on, so all of them count.
+    Null vectors, nulls and NaN inside a vector and missing numbers give 0 bits,
+    or count as 0 in a sum.
     """
+    def summed(i: Column) -> Column:
+        places = F.sequence(i, i + BITS * F.floor((F.size(vector) - 1 - i) / BITS).cast("int"), F.lit(BITS))
+        number = lambda at: F.coalesce(F.nanvl(F.get(vector, at).cast("double"), F.lit(0.0)), F.lit(0.0))
+        return F.aggregate(places, F.lit(0.0), lambda total, at: total + number(at))
+
+    folded = F.transform(F.sequence(F.lit(0), F.lit(BITS - 1)), summed)
+    vectors = vectors.select(key, F.when(F.size(vector) > BITS, folded).otherwise(F.col(vector).cast("array<double>")).alias("_folded"))
+
     def bit(i: int) -> Column:
-        value = F.get(vector, F.lit(i))
+        value = F.get("_folded", F.lit(i))
         return F.when((value > 0) & ~F.isnan(value), F.lit(-(1 << 63) if i == 63 else 1 << i)).otherwise(F.lit(0)).cast("long")
 
     code = bit(0)
