@@ -110,6 +110,13 @@ def _report(obj) -> str:
     return json.dumps(_plain(obj), default=str)
 
 
+def _name_missing(report) -> None:
+    """One line on standard error for each listed symbol that an ingestion found no quotes for."""
+    if report is not None and report.missing is not None:
+        for (symbol,) in report.missing.select("symbol").orderBy("symbol").toLocalIterator():
+            print(f"no quotes for {symbol}", file=sys.stderr)
+
+
 def run(argv: list[str], spark: SparkSession | None = None) -> int:
     """Parse ``argv`` and run one command; returns the process exit code."""
     from candlewick.plans import ingest, refresh, repair
@@ -142,13 +149,17 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
             print(_report(repair.run_bronze_repair(spark, listing, feed, args.bronze)))
         elif args.command == "ingest-daily":
             index_bars = load(spark, args.tables, "index_bars")
-            print(_report(ingest.run_ingest_daily(listing, index_bars, feed, as_of, args.bronze)))
+            report = ingest.run_ingest_daily(listing, index_bars, feed, as_of, args.bronze)
+            _name_missing(report)
+            print(_report(report))
         elif args.command == "backfill-bronze":
             report = ingest.run_backfill_bronze(listing, feed, args.bronze, args.period, args.as_of)
+            _name_missing(report)
             print(_report(report))
         else:
             index_bars = load(spark, args.tables, "index_bars")
             status = ingest.run_daily(spark, listing, index_bars, feed, as_of, args.bronze, args.silver)
+            _name_missing(status.ingest)
             print(_report(status))
             return 0 if status.status == "ok" else 1
     return 0
