@@ -8,7 +8,12 @@ import glob
 from pyspark.sql import functions as F
 
 from candlewick.operators.ingest import latest_daily_date
+from candlewick.operators.calendar import days_in_period, period_filter
+from candlewick.plans import schedule
 from candlewick.plans.schedule import Lake, final_tables, replay_triggers, seed_lake
+from candlewick.plans.silver import silver_daily, silver_days
+from candlewick.schema import BRONZE_LAKE_SCHEMA, QUOTE_FEED_SCHEMA
+from tests.frames import assert_same, rows_of
 
 UTC = dt.timezone.utc
 
@@ -44,3 +49,83 @@ def test_replay_runs_triggers_in_order(spark, tiny_lake, scratch):
     assert len(glob.glob(f"{lake.bronze_root}/year=*/month=*/day=*")) == seeded_days + 1 + by_id[3].days_written
     assert refined.filter(F.col("date") == day).count() == by_id[1].refined_rows
     assert stored_bronze.filter(F.to_date("bar_date") == day).count() == by_id[1].rows_written
+
+
+def _days(first: dt.date, number: int) -> list[dt.date]:
+    return [first + dt.timedelta(days=i) for i in range(number)]
+
+
+def _bronze(spark, series: dict[str, list[dt.date]]):
+    """Made-up bars whose prices differ from day to day."""
+    rows = []
+    for k, (symbol, days) in enumerate(series.items()):
+        for i, d in enumerate(days):
+            close = 100.0 + k + (i * 37 % 23) / 7
+            bar = {"bar_date": dt.datetime(d.year, d.month, d.day), "symbol": symbol, "open": close, "high": close + 1,
+                   "low": close - 1, "close": close, "adj_close": close, "volume": 1000.0 + i * 13 % 101,
+                   "year": d.year, "month": d.month, "day": d.day}
+            rows.append(tuple(bar.get(c) for c in BRONZE_LAKE_SCHEMA.names))
+    return spark.createDataFrame(rows, BRONZE_LAKE_SCHEMA)
+
+
+def test_days_refreshed_together_equal_days_refreshed_alone(spark):
+    days = _days(dt.date(2023, 1, 1), 420)
+    bronze = _bronze(spark, {
+        "EVERYDAY": days, "WEEKDAYS": [d for d in days if d.weekday() < 5], "SPARSE": days[::7], "NEW": days[-30:],
+    })
+    chosen = [days[250], days[390], days[397], days[419], dt.date(2025, 1, 1)]
+    alone = [row for d in chosen for row in rows_of(silver_daily(bronze, d))]
+    assert len(alone) > 8
+    assert_same(silver_days(bronze, chosen), alone)
+
+
+def test_days_in_period_are_those_of_the_filter(spark):
+    days = _days(dt.date(2022, 12, 20), 480)
+    table = spark.createDataFrame([(d,) for d in days], "date date")
+    for period in ("5d", "1mo", "6mo", "1y", "ytd", "max"):
+        for as_of in (dt.date(2024, 3, 31), dt.date(2024, 2, 29), dt.date(2023, 1, 15)):
+            kept = sorted(r["date"] for r in period_filter(table, period, as_of).collect())
+            assert days_in_period(days, period, as_of) == kept
+
+
+def test_daily_runs_between_backfills_run_together(spark, scratch, monkeypatch):
+    days = _days(dt.date(2024, 2, 20), 14)  # to 4 March; the market is closed on 3 March
+    closed = dt.date(2024, 3, 3)
+    bronze = _bronze(spark, {"AAA": days[:10], "BBB": days[5:10]}).filter(~F.col("day").isin(22, 23))
+    listing = spark.createDataFrame([("AAA",), ("BBB",)], "symbol string")
+    index_bars = spark.createDataFrame([(dt.datetime(d.year, d.month, d.day),) for d in days if d != closed], "bar_date timestamp_ntz")
+
+    def quote(fetch: int, at: dt.datetime, mode: str, ticker: str, d: dt.date, close: float) -> tuple:
+        row = {"fetch_id": fetch, "fetched_at": at, "mode": mode, "batch_no": 1, "ticker": ticker,
+               "bar_date": f"{d}T00:00:00+05:30", "volume": 500.0}
+        return tuple(row.get(c, close) for c in QUOTE_FEED_SCHEMA.names)
+
+    # Made-up deliveries: one full history, then for each day of March a first and a later download.
+    quotes = [quote(0, dt.datetime(2024, 4, 1, tzinfo=UTC), "backfill", t, d, 90.0 + d.day)
+              for t in ("AAA.NS", "BBB.NS") for d in days if d != closed]
+    for i, d in enumerate(days[10:]):
+        for again in (0, 1):
+            at = dt.datetime.combine(d, dt.time(11 + again), tzinfo=UTC)
+            quotes.append(quote(1 + 2 * i + again, at, "daily", "AAA.NS", d, 120.0 + i + again))
+    feed = spark.createDataFrame(quotes, QUOTE_FEED_SCHEMA)
+    asked = [(1, "daily", None), (1, "backfill", "7y"), (2, "daily", None), (2, "backfill", "1mo"),
+             (3, "daily", None), (4, "daily", None), (4, "backfill", "5d")]
+    runs = spark.createDataFrame(
+        [(i, dt.datetime(2024, 3, d, 12, i, tzinfo=UTC), mode, period) for i, (d, mode, period) in enumerate(asked)],
+        "run_id bigint, requested_at timestamp, mode string, period string",
+    )
+    together, alone = (Lake(f"{scratch}/{x}/bronze", f"{scratch}/{x}/silver") for x in ("together", "alone"))
+    seed_lake(spark, bronze, together)
+    seed_lake(spark, bronze, alone)
+
+    daily, refreshes = schedule.run_daily, []
+    monkeypatch.setattr(schedule, "run_daily", lambda *a: refreshes.append(a) or daily(*a))
+    log = replay_triggers(spark, runs, listing, index_bars, feed, together)
+    assert not refreshes  # no daily run needed jobs of its own
+    assert [r.days_written for r in log.collect()] == [1, 0, 1, 2, 0, 1, 0]
+
+    monkeypatch.setattr(schedule, "run_days", None)  # fails, so that every trigger runs by itself
+    assert_same(replay_triggers(spark, runs, listing, index_bars, feed, alone), rows_of(log))
+    assert len(refreshes) == 4
+    for one, other in zip(final_tables(spark, together), final_tables(spark, alone)):
+        assert_same(one, rows_of(other))
