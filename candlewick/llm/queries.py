@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.binary_search import sign_codes, top_k
-from candlewick.llm.language_model import score_texts, train_language_model
+from candlewick.llm.language_model import score_texts, train_language_model, units_of_texts, untrained_model
 from candlewick.llm.main_text import extract_main_text, fit_main_text_model
 from candlewick.llm.mixing import mix_sources
 from candlewick.llm.phrase_search import find_passages
@@ -60,8 +60,10 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every document; a seventh of the ids (``held_out``) never trains the model."""
     docs = read_documents(spark, root)
-    model, counts = train_language_model(docs.filter(id_remainder(7) != 2))
-    return score_texts(docs, model, counts).select(
+    start = untrained_model(docs.filter(id_remainder(7) != 2))
+    encoded = units_of_texts(docs, start[0])
+    model, counts = train_language_model(encoded.filter(id_remainder(7) != 2), start=start)
+    return score_texts(encoded, model, counts).select(
         "doc_id", (id_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )

@@ -15,7 +15,7 @@ import xxhash
 
 from candlewick.llm.binary_search import top_k
 from candlewick.llm.components import connected_components
-from candlewick.llm.language_model import Shape, _Learner, score_texts, train_language_model
+from candlewick.llm.language_model import Shape, _Learner, _Scorer, score_texts, train_language_model
 from candlewick.llm.main_text import _labels, chosen_text, extract_main_text, extract_texts, fit_main_text_model
 from candlewick.llm.mixing import mix_sources, source_targets
 from candlewick.llm.page_samples import sample_pages
@@ -220,6 +220,24 @@ def test_every_word_trains_the_language_model(spark, monkeypatch):
         assert np.abs(train_language_model(one)[0].parameters - still).max() > 0.01
 
 
+def test_language_model_tells_many_words_apart(spark):
+    # made-up texts: 150 pairs of equally frequent words, all with the same ending
+    rng = random.Random(8)
+    pairs = [(f"a{i}ing", f"b{i}ing") for i in range(150)]
+    texts = [" ".join(w for pair in rng.choices(pairs, k=40) for w in pair) for _ in range(800)]
+    model, counts = train_language_model(spark.createDataFrame(list(enumerate(texts)), DOCUMENT))
+    right = " ".join(w for pair in pairs for w in pair)
+    wrong = " ".join(w for (a, _), (_, b) in zip(pairs, pairs[1:] + pairs[:1]) for w in (a, b))
+    scores = score_texts(spark.createDataFrame([(0, right), (1, wrong)], DOCUMENT), model, counts)
+    score = {r.doc_id: r.score for r in scores.collect()}
+    assert score[0] > score[1] + 50
+    before = np.concatenate([np.full(model.shape.context, -1), [5, 200, 70]])
+    units = np.arange(len(model.mass))
+    assert len(units) > 300
+    last = [_Scorer(model).score(np.append(before, u))[-1] for u in units]
+    assert np.exp(last).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_permutation_and_pseudonyms(spark, documents):
     key = b"key for tests"
     for size in (1, 2, 10, 97, 1000):
